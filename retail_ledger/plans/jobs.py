@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import ingest
+from retail_ledger.plans import deliveries, ingest
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -15,4 +15,17 @@ JOBS = {
     "txn_key_collisions": ingest.txn_key_collisions,
     "ticket_conflicts": ingest.ticket_conflicts,
     "late_pos_lines": ingest.late_pos_lines,
+    "warehouse_assignment": deliveries.warehouse_assignment,
+    "delivery_outcomes": deliveries.delivery_outcomes,
+    "delivery_lines": deliveries.delivery_lines,
+    "delivery_expenses": deliveries.delivery_expenses,
+    "stock_shortages": deliveries.stock_shortages,
+    "warehouse_fill_rate": deliveries.warehouse_fill_rate,
+    "warehouse_lists": deliveries.warehouse_lists,
+    "store_mapping_conflicts": deliveries.store_mapping_conflicts,
+    "parse_stock": deliveries.parse_stock,
+    "release_stock_errors": deliveries.release_stock_errors,
+    "release_erp_errors": deliveries.release_erp_errors,
+    "parse_erp_replies": deliveries.parse_erp_replies,
+    "apply_delivery_results": deliveries.apply_delivery_results,
 }
