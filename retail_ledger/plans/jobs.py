@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import deliveries, ingest
+from retail_ledger.plans import deliveries, ingest, invoices
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -28,4 +28,14 @@ JOBS = {
     "release_erp_errors": deliveries.release_erp_errors,
     "parse_erp_replies": deliveries.parse_erp_replies,
     "apply_delivery_results": deliveries.apply_delivery_results,
+    "plan_invoices": invoices.plan_invoices,
+    "invoice_base_lines": invoices.invoice_base_lines,
+    "invoice_expenses": invoices.invoice_expenses,
+    "parse_base_docs": invoices.parse_base_docs,
+    "apply_invoice_results": invoices.apply_invoice_results,
+    "apply_payment_results": invoices.apply_payment_results,
+    "stranded_lines": invoices.stranded_lines,
+    "daily_sales_by_account": invoices.daily_sales_by_account,
+    "base_doc_reconciliation": invoices.base_doc_reconciliation,
+    "unpaid_invoices": invoices.unpaid_invoices,
 }
