@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import deliveries, ingest, invoices
+from retail_ledger.plans import deliveries, ingest, invoices, payments
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -38,4 +38,13 @@ JOBS = {
     "daily_sales_by_account": invoices.daily_sales_by_account,
     "base_doc_reconciliation": invoices.base_doc_reconciliation,
     "unpaid_invoices": invoices.unpaid_invoices,
+    "scan_pos_tenders": payments.scan_pos_tenders_job,
+    "ingest_payments": payments.ingest_payments,
+    "validate_tender_map": payments.validate_tender_map,
+    "plan_payments": payments.plan_payments,
+    "payment_allocations": payments.payment_allocations,
+    "tender_mix": payments.tender_mix,
+    "tender_sale_reconciliation": payments.tender_sale_reconciliation,
+    "orphan_tenders": payments.orphan_tenders,
+    "invoice_payment_reconciliation": payments.invoice_payment_reconciliation,
 }
