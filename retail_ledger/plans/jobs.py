@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import deliveries, ingest, invoices, payments
+from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -47,4 +47,25 @@ JOBS = {
     "tender_sale_reconciliation": payments.tender_sale_reconciliation,
     "orphan_tenders": payments.orphan_tenders,
     "invoice_payment_reconciliation": payments.invoice_payment_reconciliation,
+    "backfill_doc_entry": backfills.backfill_doc_entry,
+    "parse_doc_lookups": backfills.parse_doc_lookups,
+    "backfill_ticket_no": backfills.backfill_ticket_no,
+    "migrate_duty_type": backfills.migrate_duty_type,
+    "repair_duty_type": backfills.repair_duty_type,
+    "duty_distribution": backfills.duty_distribution,
+    "backfill_sales_tax": backfills.backfill_sales_tax,
+    "rekey_transactions": backfills.rekey_transactions,
+    "sample_rekeyed": backfills.sample_rekeyed,
+    "shared_doc_numbers": backfills.shared_doc_numbers,
+    "mixed_transactions": backfills.mixed_transactions,
+    "document_totals": backfills.document_totals,
+    "error_backlog": reports.error_backlog,
+    "pending_backlog": reports.pending_backlog,
+    "store_day_sales": reports.store_day_sales,
+    "returns_by_store": reports.returns_by_store,
+    "top_skus_by_store": reports.top_skus_by_store,
+    "line_tax_audit": reports.line_tax_audit,
+    "approx_distinct_skus": reports.approx_distinct_skus,
+    "approx_basket_quantiles": reports.approx_basket_quantiles,
+    "run_summary": reports.run_summary,
 }
