@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports
+from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports, runs
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -68,4 +68,8 @@ JOBS = {
     "approx_distinct_skus": reports.approx_distinct_skus,
     "approx_basket_quantiles": reports.approx_basket_quantiles,
     "run_summary": reports.run_summary,
+    "plan_deliveries": runs.plan_deliveries,
+    "sync_run": runs.sync_run,
+    "invoice_run": runs.invoice_run,
+    "write_outbox": runs.write_outbox_job,
 }
