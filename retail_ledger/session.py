@@ -27,6 +27,25 @@ def build_session(master: str | None = None, app_name: str = "retail-ledger", **
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The configured checkpoint folder; a local session without one gets a fresh scratch folder.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``) to a shared location,
+    so a missing setting is an error there rather than a silent machine-local default.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="retail-ledger-checkpoints-")
+    spark.sparkContext.setCheckpointDir(path)
+    spark.conf.set("spark.checkpoint.dir", path)
+    return path
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
