@@ -31,7 +31,7 @@ class Config:
     # Release every error row for retry, not only ERP rejections.
     release_all_errors: bool = False
     # A dimension is broadcast only when it holds at most this many rows.
-    max_broadcast_rows: int = 2_000_000
+    max_broadcast_rows: int = 250_000
     # doc_entry value that excludes a posted line from invoicing.
     excluded_doc_entry: int = 99999999
     # Tender types an incoming payment can carry, upper-cased.

@@ -6,9 +6,13 @@ join columns are the upper-cased drawer, the store number and the upper-cased du
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_ledger.config import Config
+
 from retail_ledger.functions import int_or_zero
 
 KEY = ["k_drawer", "k_store", "k_duty"]
@@ -89,3 +93,25 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     """Keep the first row per ``keys`` under a total ``order``."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+@dataclass
+class Dimensions:
+    """Store-map derived lookups, each keyed by :data:`KEY`."""
+
+    lists: DataFrame  # warehouses: candidate warehouses in the order they are tried
+    first_mapping: DataFrame  # card_code, company_map, first_warehouse of the first row
+    accounts: DataFrame  # card_code: every account a key maps to
+
+
+def dimension_tables(store_map: DataFrame, cfg: Config) -> Dimensions:
+    """The store-map lookups, broadcast when the store map is proven small.
+
+    The proof is one row count of the raw store map (Parquet answers it from file
+    metadata); every derived lookup has at most as many rows.  Above the bound the
+    lookups are joined with shuffles.
+    """
+    small = store_map.limit(cfg.max_broadcast_rows + 1).count() <= cfg.max_broadcast_rows
+    hint = F.broadcast if small else (lambda df: df)
+    first = first_store_mapping(store_map).withColumnRenamed("company", "company_map")
+    return Dimensions(hint(warehouse_lists(store_map)), hint(first), hint(account_map(store_map)))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_ledger.config import Config
 from retail_ledger.functions import is_blank, normalize_duty, sku_in, ticket_no, txn_key
-from retail_ledger.operators.dimensions import KEY, first_store_mapping, sales_store_key
-from retail_ledger.operators.joins import bounded_broadcast
+from retail_ledger.operators.dimensions import KEY, dimension_tables, sales_store_key
 
 # Order that decides which of several new rows for one (txn_key, line_no) is loaded.
 WINNER_ORDER = [
@@ -70,7 +69,7 @@ def classify_pos_lines(
         *[F.col(c).asc_nulls_first() for c in WINNER_ORDER]
     )
     rows = rows.withColumn("_rank", F.row_number().over(w))
-    mapping = bounded_broadcast(first_store_mapping(store_map), cfg.max_broadcast_rows)
+    mapping = dimension_tables(store_map, cfg).first_mapping.withColumnRenamed("company_map", "company")
     rows = rows.select("*", *sales_store_key(duty=F.col("trans_type_n"))).join(mapping, KEY, "left")
     disposition = (
         F.when(~F.col("eligible"), "ineligible")

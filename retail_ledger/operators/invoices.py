@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_ledger.config import Config
 from retail_ledger.functions import int_or_zero
-from retail_ledger.operators.dimensions import KEY, account_map, store_key
-from retail_ledger.operators.joins import bounded_broadcast
+from retail_ledger.operators.dimensions import KEY, dimension_tables, store_key
 from retail_ledger.sources.replies import parse_base_docs, parse_base_expenses
 
 GROUP = ["card_code", "doc_date", "trans_type", "doc_type"]
@@ -28,7 +27,7 @@ def with_accounts(sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFr
     A key with two accounts yields the line once per account.  The account map is a
     small dimension and is broadcast behind a size check.
     """
-    accounts = bounded_broadcast(account_map(store_map), cfg.max_broadcast_rows)
+    accounts = dimension_tables(store_map, cfg).accounts
     keyed = sales.select("*", *store_key(F.col("drawer"), int_or_zero("store"), F.col("trans_type")))
     return keyed.join(accounts, KEY).drop(*KEY)
 

@@ -19,19 +19,17 @@ from retail_ledger.sources.tables import Tables
 
 @dataclass
 class DeliveryPlan:
-    """The three layers of a delivery plan, all lazily evaluated."""
+    """Views of one delivery plan, all lazily evaluated from the same lines."""
 
-    pending: DataFrame
-    assigned: DataFrame
-    outcomes: DataFrame
+    lines: DataFrame  # every pending line with rule and transaction outcome
+    assigned: DataFrame  # document (non-fee) lines
+    outcomes: DataFrame  # one row per transaction: its header line
 
 
 def build_plan(sales: DataFrame, errors: DataFrame, store_map: DataFrame, stock_replies: DataFrame,
                cfg: Config = DEFAULT) -> DeliveryPlan:
-    pending = ops.pending_lines(sales, errors, cfg)
-    assigned = ops.assign_warehouses(pending, store_map, stock_replies, cfg)
-    outcomes = ops.transaction_outcomes(pending, assigned, store_map, cfg)
-    return DeliveryPlan(pending, assigned, outcomes)
+    lines = ops.plan_lines(ops.pending_lines(sales, errors, cfg), store_map, stock_replies, cfg)
+    return DeliveryPlan(lines, lines.filter(~F.col("is_fee")), lines.filter(F.col("is_header")))
 
 
 def _plan(spark: SparkSession, root: str, cfg: Config) -> DeliveryPlan:
@@ -54,7 +52,7 @@ def delivery_outcomes(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
 def delivery_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     """Document lines of every ready delivery or return."""
     p = _plan(spark, root, cfg)
-    return ops.document_lines(p.assigned, p.outcomes).select(
+    return ops.document_lines(p.assigned).select(
         "txn_key", "line_no", "doc_kind", "card_code", "branch_id", "doc_date", "sku", "quantity",
         "unit_price", "warehouse",
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from retail_ledger.config import DEFAULT, Config
 from retail_ledger.functions import int_or_zero, txn_key
 from retail_ledger.operators import ingest as ops
-from retail_ledger.operators.dimensions import KEY, account_map, sales_store_key
-from retail_ledger.operators.joins import bounded_broadcast
+from retail_ledger.operators.dimensions import KEY, dimension_tables, sales_store_key
 from retail_ledger.sources.tables import Tables, scan_pos_lines
 
 INGEST_COLUMNS = [
@@ -81,8 +80,8 @@ def unmapped_store_keys(spark: SparkSession, root: str, cfg: Config = DEFAULT) -
         "drawer", int_or_zero("store").alias("store_n"), F.col("trans_type_n").alias("trans_type"),
         "transaction_id", *sales_store_key(duty=F.col("trans_type_n")),
     )
-    keys = account_map(t.store_map).select(*KEY).distinct()
-    missing = lines.join(bounded_broadcast(keys, cfg.max_broadcast_rows), KEY, "left_anti")
+    keys = dimension_tables(t.store_map, cfg).lists.select(*KEY)
+    missing = lines.join(keys, KEY, "left_anti")
     return missing.groupBy("drawer", F.col("store_n").alias("store"), "trans_type").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("transaction_id").alias("transactions")
     )
@@ -133,7 +132,6 @@ def late_pos_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Dat
     require_store_map(t.store_map)
     new = ops.new_sales_rows(t.pos_lines, t.store_sales, t.store_map, cfg)
     latest = t.store_sales.groupBy("store").agg(F.max(F.to_date("business_date")).alias("latest_day"))
-    latest = bounded_broadcast(latest, cfg.max_broadcast_rows)
     rows = new.withColumn("business_day", F.to_date("business_date")).join(latest, "store")
     return rows.filter(F.col("business_day") < F.col("latest_day")).select(
         "txn_key", "line_no", "store", "business_day",

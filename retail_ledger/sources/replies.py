@@ -55,20 +55,20 @@ def parse_stock(stock_replies: DataFrame) -> DataFrame:
 
     The first entry in array order whose code equals the requested warehouse wins;
     ``available`` is in-stock minus committed (missing values read as 0) and 0 when the
-    warehouse is not found or the reply is an error.  It may be negative.
+    warehouse is not found or the reply is an error.  It may be negative.  The body is
+    parsed once into the matching entry, and every output column reads that entry.
     """
     ok = (F.col("http_status") == 200) & is_json_object(F.col("body"))
     entries = F.from_json("body", STOCK_BODY).getField("ItemWarehouseInfoCollection")
     match = F.get(
         F.filter(entries, lambda e: F.upper(e.getField("WarehouseCode")) == F.upper(F.col("warehouse"))), 0
     )
-    found = ok & match.isNotNull()
-    in_stock = F.when(found, match.getField("InStock"))
-    committed = F.when(found, match.getField("Committed"))
-    available = F.when(
-        found, F.coalesce(in_stock, F.lit(0)) - F.coalesce(committed, F.lit(0))
-    ).otherwise(F.lit(0))
-    return stock_replies.select(
+    parsed = stock_replies.select("sku", "warehouse", F.when(ok, match).alias("m"))
+    found = F.col("m").isNotNull()
+    in_stock = F.col("m.InStock")
+    committed = F.col("m.Committed")
+    available = F.when(found, F.coalesce(in_stock, F.lit(0)) - F.coalesce(committed, F.lit(0))).otherwise(F.lit(0))
+    return parsed.select(
         "sku",
         "warehouse",
         found.alias("found"),
