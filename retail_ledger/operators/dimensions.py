@@ -6,6 +6,7 @@ join columns are the upper-cased drawer, the store number and the upper-cased du
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,14 +105,24 @@ class Dimensions:
     accounts: DataFrame  # card_code: every account a key maps to
 
 
+_SMALL: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def proven_small(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows, counted once per DataFrame object."""
+    known = _SMALL.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
+
+
 def dimension_tables(store_map: DataFrame, cfg: Config) -> Dimensions:
     """The store-map lookups, broadcast when the store map is proven small.
 
-    The proof is one row count of the raw store map (Parquet answers it from file
-    metadata); every derived lookup has at most as many rows.  Above the bound the
-    lookups are joined with shuffles.
+    The proof is one row count of the raw store map; every derived lookup has at most
+    as many rows.  Above the bound the lookups are joined with shuffles.
     """
-    small = store_map.limit(cfg.max_broadcast_rows + 1).count() <= cfg.max_broadcast_rows
+    small = proven_small(store_map, cfg.max_broadcast_rows)
     hint = F.broadcast if small else (lambda df: df)
     first = first_store_mapping(store_map).withColumnRenamed("company", "company_map")
     return Dimensions(hint(warehouse_lists(store_map)), hint(first), hint(account_map(store_map)))

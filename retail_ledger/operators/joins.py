@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_ledger.operators.dimensions import proven_small
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of ``df`` only when it is proven to hold at most ``max_rows`` rows.
 
-    Dimensions such as the store map are small, but nothing guarantees it; above the
+    Dimensions such as the tender map are small, but nothing guarantees it; above the
     bound the join is left to a shuffle (and to adaptive execution, which can still
-    broadcast once it has measured the side).  Counting a dimension is one cheap job.
+    broadcast once it has measured the side).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if proven_small(df, max_rows) else df

@@ -24,7 +24,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The tables of one data folder, read lazily by attribute name."""
+    """The tables of one data folder, read lazily by attribute name.
+
+    Each table is one DataFrame for the life of the object, so every step of a run
+    reads the same plan node.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -33,7 +37,9 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in schemas.TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        setattr(self, name, df)
+        return df
 
 
 def scan_pos_lines(spark: SparkSession, root: str) -> DataFrame:
