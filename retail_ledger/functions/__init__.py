@@ -4,6 +4,7 @@ from retail_ledger.functions.core import (
     doc_key,
     duty_label,
     expense_amount,
+    has_text,
     int_or_zero,
     is_blank,
     normalize_duty,
@@ -19,6 +20,7 @@ __all__ = [
     "doc_key",
     "duty_label",
     "expense_amount",
+    "has_text",
     "int_or_zero",
     "is_blank",
     "normalize_duty",

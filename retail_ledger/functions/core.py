@@ -23,6 +23,12 @@ def is_blank(c: ColumnOrName) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
+def has_text(c: ColumnOrName) -> Column:
+    """Not null and not only spaces; written so that the null test reaches the Parquet scan."""
+    c = _c(c)
+    return c.isNotNull() & (F.trim(c) != F.lit(""))
+
+
 def txn_key(store: ColumnOrName, drawer: ColumnOrName, seq: ColumnOrName) -> Column:
     """Transaction key: store, drawer and sequence joined with no separator; null parts are empty."""
     return F.concat_ws("", _c(store), _c(drawer), _c(seq).cast("string"))

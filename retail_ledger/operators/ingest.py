@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_ledger.config import Config
-from retail_ledger.functions import is_blank, normalize_duty, sku_in, ticket_no, txn_key
+from retail_ledger.functions import has_text, normalize_duty, sku_in, ticket_no, txn_key
 from retail_ledger.operators.dimensions import KEY, dimension_tables, sales_store_key
 
 # Order that decides which of several new rows for one (txn_key, line_no) is loaded.
@@ -25,14 +25,17 @@ WINNER_ORDER = [
 
 
 def eligible(cfg: Config) -> Column:
-    """Rows of the configured view, sold or returned, with a SKU, store and transaction kind."""
+    """Rows of the configured view, sold or returned, with a SKU, store and transaction kind.
+
+    A plain conjunction, so that the view test and the null tests reach the Parquet scan.
+    """
     return (
         (F.col("view_type") == cfg.view_type)
         & F.upper("action").isin("SELL", "RETURN")
-        & ~is_blank("sku")
-        & ~is_blank("store")
-        & ~is_blank("txn_kind")
-    ).eqNullSafe(True)
+        & has_text("sku")
+        & has_text("store")
+        & has_text("txn_kind")
+    )
 
 
 def with_duties(lines: DataFrame, cfg: Config) -> DataFrame:
@@ -58,9 +61,10 @@ def classify_pos_lines(
     pos_lines: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config, keep_ineligible: bool = False
 ) -> DataFrame:
     """POS rows with their disposition, store account and everything a sales row needs."""
-    rows = pos_lines.withColumn("eligible", eligible(cfg))
-    if not keep_ineligible:
-        rows = rows.filter("eligible")
+    if keep_ineligible:
+        rows = pos_lines.withColumn("eligible", F.coalesce(eligible(cfg), F.lit(False)))
+    else:
+        rows = pos_lines.filter(eligible(cfg)).withColumn("eligible", F.lit(True))
     rows = with_duties(rows, cfg).withColumn("key_ci", F.upper("txn_key"))
     rows = rows.join(loaded_keys(sales), ["key_ci", "line_no"], "left").withColumn(
         "loaded", F.coalesce("loaded", F.lit(False))

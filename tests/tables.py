@@ -61,3 +61,39 @@ def stock(sku, warehouse, in_stock, committed=0) -> dict:
 def store_row(warehouse, card_code="C10", drawer="1", store=10, company="3", duty_type="DF") -> dict:
     return {"warehouse": warehouse, "card_code": card_code, "drawer": drawer, "store": store, "company": company,
             "duty_type": duty_type}
+
+
+def base_doc(kind, entry, lines, expenses=None, status=200) -> dict:
+    """A stored ERP reply for a posted document: ``lines`` are (LineNum, LineStatus) pairs."""
+    import json
+
+    body = {"DocEntry": entry, "DocNum": entry - 1000, "DocumentLines": [
+        {"LineNum": n, "ItemCode": "P1", **({"LineStatus": st} if st is not None else {})} for n, st in lines
+    ]}
+    if expenses is not None:
+        body["DocumentAdditionalExpenses"] = [
+            {"ExpenseCode": c, "LineTotal": a, "TaxCode": "T", "DistMethod": "aedm_None", "Billable": "tNO",
+             "VatGroup": None} for c, a in expenses
+        ]
+    return {"doc_kind": kind, "doc_entry": entry, "fetched_at": "2026-01-01T00:00:00", "http_status": status,
+            "body": json.dumps(body)}
+
+
+def invoice(card_code, doc_date, trans_type, invoice_num=None, invoice_entry=None, payment_num=None, **kw) -> dict:
+    row = {"invoice_id": 1, "company": 3, "card_code": card_code, "branch_id": 3, "doc_date": doc_date,
+           "trans_type": trans_type, "invoice_num": invoice_num, "invoice_entry": invoice_entry,
+           "payment_num": payment_num, "created_at": "2025-12-20T00:00:00"}
+    row.update(kw)
+    return row
+
+
+def payment(pid, txn_key, tender_id, amount, doc_date="2025-12-10", **kw) -> dict:
+    row = {"payment_id": pid, "company": 3, "txn_key": txn_key, "transaction_id": pid, "tender_id": tender_id,
+           "amount": amount, "currency": "USD", "line_type": "TenderMerch", "is_change": False, "site": "S",
+           "drawer": "1", "business_date": doc_date, "created_at": "2025-12-20T00:00:00"}
+    row.update(kw)
+    return row
+
+
+def tender(tender_id, account, payment_type) -> dict:
+    return {"tender_id": tender_id, "account": account, "payment_type": payment_type, "description": None}
