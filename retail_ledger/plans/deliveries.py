@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ledger.config import DEFAULT, Config
-from retail_ledger.functions import sku_code, sku_in
+from retail_ledger.functions import sku_code
 from retail_ledger.operators import deliveries as ops
 from retail_ledger.operators import releases
 from retail_ledger.operators.dimensions import store_mapping_conflicts as mapping_conflicts
@@ -159,7 +159,3 @@ def apply_delivery_results(spark: SparkSession, root: str, cfg: Config = DEFAULT
     return delivery_results(t.store_sales, t.erp_replies).select(
         "txn_key", "line_no", F.col("new_doc_num").alias("doc_num"), F.col("new_doc_entry").alias("doc_entry")
     )
-
-
-def is_service_or_fee(cfg: Config):
-    return sku_in("sku", (cfg.fee_sku, *cfg.exempt_skus))
