@@ -68,6 +68,7 @@ JOBS = {
     "approx_distinct_skus": reports.approx_distinct_skus,
     "approx_basket_quantiles": reports.approx_basket_quantiles,
     "run_summary": reports.run_summary,
+    "posting_latency": reports.posting_latency,
     "plan_deliveries": runs.plan_deliveries,
     "sync_run": runs.sync_run,
     "invoice_run": runs.invoice_run,

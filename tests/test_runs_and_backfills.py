@@ -136,3 +136,29 @@ def test_job_scans_push_their_filters(spark, name, pushed):
     with contextlib.redirect_stdout(out):
         JOBS[name](spark, data_root("sf0.001")).explain("formatted")
     assert pushed in out.getvalue()
+
+
+def test_delivery_replies_stamp_posted_lines_and_record_failures(spark):
+    sales = [
+        sale("OK", 1, "P1", 1), sale("OK", 2, "ECOFEE", 1),
+        sale("BAD", 1, "P1", 1), sale("BAD", 2, "giftwrap", 1),
+        sale("NONE", 1, "P1", 1),
+    ]
+    errors = [dict(sale("OK", 1, "P1", 1), created_at="2025-12-11T00:00:00", message="[SAP Error] old")]
+    # Replies are made up for the test: one accepted document, one rejection after a retry.
+    replies = [
+        {"reply_id": 1, "doc_kind": "DeliveryNotes", "doc_key": "OK", "attempt": 1, "received_at": "2026-01-01T00:00:00",
+         "http_status": 201, "body": '{"DocEntry": 4001, "DocNum": 901}'},
+        {"reply_id": 2, "doc_kind": "DeliveryNotes", "doc_key": "BAD", "attempt": 1, "received_at": "2026-01-01T00:00:00",
+         "http_status": 201, "body": '{"DocEntry": 4002, "DocNum": 902}'},
+        {"reply_id": 3, "doc_kind": "DeliveryNotes", "doc_key": "BAD", "attempt": 2, "received_at": "2026-01-01T01:00:00",
+         "http_status": 400, "body": '{"error": {"code": "-10", "message": {"value": "Item is inactive"}}}'},
+    ]
+    root = empty_tables(spark, [], store_sales=sales, delivery_errors=errors, erp_replies=replies)
+    next_sales, next_errors = runs.apply_deliveries(Tables(spark, root), DEFAULT)
+    got = {(r.txn_key, r.line_no): (r.doc_num, r.doc_entry) for r in next_sales.collect()}
+    assert got == {("OK", 1): (901, 4001), ("OK", 2): (901, 4001), ("BAD", 1): (-1, None), ("BAD", 2): (-1, None),
+                   ("NONE", 1): (None, None)}
+    assert [(r.txn_key, r.line_no, r.message) for r in next_errors.collect()] == [
+        ("BAD", 1, "[SAP Error] Item is inactive")
+    ]
