@@ -107,6 +107,14 @@ def invoice_groups(
     cfg: Config,
 ) -> DataFrame:
     """One row per (card_code, doc_date, trans_type, doc_type) with its status and doc count."""
+    return invoice_plan(sales, errors, store_map, invoices, base_docs, cfg)[1]
+
+
+def invoice_plan(
+    sales: DataFrame, errors: DataFrame, store_map: DataFrame, invoices: DataFrame, base_docs: DataFrame,
+    cfg: Config,
+) -> tuple[DataFrame, DataFrame]:
+    """(distinct group documents, groups with status): both views share one candidate plan."""
     candidates = invoice_candidates(sales, store_map, invoices, cfg)
     docs = group_documents(candidates).withColumn("base_kind", base_kind(F.col("doc_type")))
     readable = open_base_lines(base_docs).select("base_kind", "doc_entry").distinct().withColumn("ok", F.lit(True))
@@ -124,15 +132,13 @@ def invoice_groups(
         .when(F.col("base_failed"), "failed_base")
         .otherwise("ready")
     )
-    return out.withColumn("status", status).select(*GROUP, "status", "doc_count")
+    return docs, out.withColumn("status", status).select(*GROUP, "status", "doc_count")
 
 
-def ready_group_documents(groups: DataFrame, sales: DataFrame, store_map: DataFrame, invoices: DataFrame,
-                          cfg: Config) -> DataFrame:
+def ready_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """(group, base kind, doc_entry) of every ready group."""
     ready = groups.filter(F.col("status") == "ready").select(*GROUP)
-    docs = group_documents(invoice_candidates(sales, store_map, invoices, cfg))
-    return docs.join(ready, GROUP, "left_semi").withColumn("base_kind", base_kind(F.col("doc_type")))
+    return docs.join(ready, GROUP, "left_semi")
 
 
 def base_lines(ready_docs: DataFrame, base_docs: DataFrame) -> DataFrame:
