@@ -116,3 +116,34 @@ def document_totals(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
         F.coalesce(F.sum(F.when(~fee, F.abs("ext_amount"))), zero).cast("decimal(28,4)").alias("amount"),
         F.coalesce(F.sum(F.when(fee, F.abs("ext_amount"))), zero).cast("decimal(28,4)").alias("fee"),
     )
+
+
+def next_sales(spark: SparkSession, root: str, step: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The sales table after one backfill ``step``, ready to be written to a new location.
+
+    Steps: ``doc_entry`` (keyed on doc_num, every row with that number), ``ticket_no``,
+    ``duty_type`` (null duties only), ``duty_repair`` (every matching row),
+    ``sales_tax`` and ``rekey``.
+    """
+    t = Tables(spark, root)
+    sales = t.store_sales
+    key = ["txn_key", "line_no"]
+    if step == "doc_entry":
+        found = ops.resolve_doc_entries(sales, t.doc_lookups).select("doc_num", "doc_entry")
+        return ops.apply_updates(sales, found, ["doc_num"], ["doc_entry"])
+    if step == "ticket_no":
+        return ops.apply_updates(sales, ops.fill_ticket_no(sales, t.pos_lines).dropDuplicates(key), key, ["ticket_no"])
+    if step == "duty_type":
+        filled = ops.migrate_duty_type(sales, t.pos_lines).dropDuplicates(key)
+        return ops.apply_updates(sales.withColumn("_null", F.col("duty_type").isNull()),
+                                 filled.withColumn("_null", F.lit(True)), [*key, "_null"], ["duty_type"]).drop("_null")
+    if step == "duty_repair":
+        return ops.apply_updates(sales, ops.repair_duty_type(sales, t.pos_lines).dropDuplicates(key), key,
+                                 ["duty_type"])
+    if step == "sales_tax":
+        filled = ops.backfill_sales_tax(sales, t.pos_lines).dropDuplicates(key)
+        return ops.apply_updates(sales.withColumn("_null", F.col("sales_tax").isNull()),
+                                 filled.withColumn("_null", F.lit(True)), [*key, "_null"], ["sales_tax"]).drop("_null")
+    if step == "rekey":
+        return ops.rekeyed_sales(sales)
+    raise ValueError(f"unknown backfill step {step!r}")

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -162,3 +163,32 @@ def test_delivery_replies_stamp_posted_lines_and_record_failures(spark):
     assert [(r.txn_key, r.line_no, r.message) for r in next_errors.collect()] == [
         ("BAD", 1, "[SAP Error] Item is inactive")
     ]
+
+
+@pytest.mark.parametrize(
+    ("step", "job"),
+    [
+        ("ticket_no", backfills.backfill_ticket_no),
+        ("duty_type", backfills.migrate_duty_type),
+        ("sales_tax", backfills.backfill_sales_tax),
+        ("doc_entry", backfills.backfill_doc_entry),
+        ("rekey", backfills.rekey_transactions),
+    ],
+)
+def test_backfills_are_idempotent(spark, tmp_path, step, job):
+    src = data_root("odd")
+    after = backfills.next_sales(spark, src, step)
+    assert after.count() == Tables(spark, src).store_sales.count()
+    # A second folder with the backfilled sales and the same other tables.
+    second = str(tmp_path / "data")
+    os.makedirs(second)
+    for name in os.listdir(src):
+        if name != "store_sales.parquet":
+            os.symlink(os.path.join(src, name), os.path.join(second, name))
+    after.write.parquet(os.path.join(second, "store_sales.parquet"))
+    if step == "doc_entry":
+        # Numbers that resolved the first time are no longer missing.
+        resolved = {r.doc_num for r in job(spark, src).collect()}
+        assert not resolved & {r.doc_num for r in job(spark, second).collect()}
+    else:
+        assert job(spark, second).count() == 0
