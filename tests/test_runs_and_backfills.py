@@ -13,6 +13,7 @@ from retail_ledger.operators.ingest import new_sales_rows
 from retail_ledger.plans import backfills, deliveries, ingest, reports, runs
 from retail_ledger.plans.jobs import JOBS
 from retail_ledger.sources.tables import Tables
+from tests.compare import multiset
 from tests.conftest import data_root
 from tests.tables import empty_tables, sale
 
@@ -192,3 +193,30 @@ def test_backfills_are_idempotent(spark, tmp_path, step, job):
         assert not resolved & {r.doc_num for r in job(spark, second).collect()}
     else:
         assert job(spark, second).count() == 0
+
+
+def test_bounded_ingest_runs_add_up_to_one_full_ingest(spark, tmp_path):
+    from retail_ledger.operators.ingest import bounded_batch, new_sales_with_source
+
+    t = Tables(spark, data_root("sf0.001"))
+    full = new_sales_rows(t.pos_lines, t.store_sales, t.store_map, DEFAULT)
+    sales, loaded, runs_done = t.store_sales, [], 0
+    while True:
+        batch = bounded_batch(new_sales_with_source(t.pos_lines, sales, t.store_map, DEFAULT), 50)
+        path = str(tmp_path / f"batch{runs_done}")
+        batch.drop("transaction_id", "item_line_id").write.parquet(path)
+        written = spark.read.parquet(path)
+        n = written.count()
+        if n == 0:
+            break
+        transactions = batch.select("transaction_id").distinct().count()
+        assert transactions >= 1
+        loaded.append(written)
+        sales = sales.unionByName(written)
+        runs_done += 1
+        assert runs_done < 100
+    added = loaded[0]
+    for df in loaded[1:]:
+        added = added.unionByName(df)
+    assert runs_done > 1
+    assert multiset(added.collect()) == multiset(full.collect())
