@@ -137,3 +137,18 @@ def late_pos_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Dat
         "txn_key", "line_no", "store", "business_day",
         F.datediff("latest_day", "business_day").alias("days_late"),
     )
+
+
+def unmapped_pos_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Lines an ingest run skips, or a stream holds, because their store key has no mapping.
+
+    One row per POS row whose ingest disposition is ``unmapped``: it is eligible, not
+    loaded, wins its key and has no duty conflict, so it loads as soon as its key
+    (drawer, store number, transaction duty) gets a mapping row.
+    """
+    t = Tables(spark, root)
+    rows = ops.classify_pos_lines(t.pos_lines, t.store_sales, t.store_map, cfg)
+    return rows.filter(F.col("disposition") == "unmapped").select(
+        "transaction_id", "item_line_id", "txn_key", "line_no", "drawer",
+        int_or_zero("store").alias("store"), F.col("trans_type_n").alias("trans_type"), "sku",
+    )

@@ -15,6 +15,7 @@ JOBS = {
     "txn_key_collisions": ingest.txn_key_collisions,
     "ticket_conflicts": ingest.ticket_conflicts,
     "late_pos_lines": ingest.late_pos_lines,
+    "unmapped_pos_lines": ingest.unmapped_pos_lines,
     "warehouse_assignment": deliveries.warehouse_assignment,
     "delivery_outcomes": deliveries.delivery_outcomes,
     "delivery_lines": deliveries.delivery_lines,

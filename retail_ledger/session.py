@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings that shape every plan: adaptive execution re-plans joins and coalesces or
@@ -38,8 +40,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return path
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
-    import tempfile
-
     path = tempfile.mkdtemp(prefix="retail-ledger-checkpoints-")
     spark.sparkContext.setCheckpointDir(path)
     spark.conf.set("spark.checkpoint.dir", path)
