@@ -147,3 +147,30 @@ def next_sales(spark: SparkSession, root: str, step: str, cfg: Config = DEFAULT)
     if step == "rekey":
         return ops.rekeyed_sales(sales)
     raise ValueError(f"unknown backfill step {step!r}")
+
+
+def doc_entry_hits(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Hits and misses of the document-entry backfill: (outcome, n) over the missing numbers."""
+    t = Tables(spark, root)
+    targets = ops.docs_missing_entry(t.store_sales)
+    found = ops.resolve_doc_entries(t.store_sales, t.doc_lookups).select("doc_num", F.lit(True).alias("hit"))
+    return (
+        targets.join(found, "doc_num", "left")
+        .groupBy(F.when(F.col("hit"), "hit").otherwise("miss").alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def duty_repair_report(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Row counts by (duty_type, trans_type) of the sales table after the duty repair."""
+    return duty_counts(next_sales(spark, root, "duty_repair", cfg))
+
+
+def rekeyed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The next sales, errors and payments tables after the re-key, to be written together."""
+    t = Tables(spark, root)
+    return (
+        ops.rekeyed_sales(t.store_sales),
+        ops.rekeyed_children(t.delivery_errors, t.store_sales),
+        ops.rekeyed_children(t.store_payments, t.store_sales),
+    )

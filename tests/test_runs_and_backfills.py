@@ -10,7 +10,7 @@ import pytest
 
 from retail_ledger.config import DEFAULT
 from retail_ledger.operators.ingest import new_sales_rows
-from retail_ledger.plans import backfills, deliveries, ingest, reports, runs
+from retail_ledger.plans import backfills, deliveries, ingest, payments, reports, runs
 from retail_ledger.plans.jobs import JOBS
 from retail_ledger.sources.tables import Tables
 from tests.compare import multiset
@@ -220,3 +220,17 @@ def test_bounded_ingest_runs_add_up_to_one_full_ingest(spark, tmp_path):
         added = added.unionByName(df)
     assert runs_done > 1
     assert multiset(added.collect()) == multiset(full.collect())
+
+
+def test_backfill_reports_and_rekeyed_tables(spark):
+    root = data_root("odd")
+    t = Tables(spark, root)
+    counts = {r.outcome: r.n for r in backfills.doc_entry_hits(spark, root).collect()}
+    assert counts.get("hit", 0) == backfills.backfill_doc_entry(spark, root).count()
+    assert sum(r.n for r in backfills.duty_repair_report(spark, root).collect()) == t.store_sales.count()
+    sales, errors, pays = backfills.rekeyed_tables(spark, root)
+    assert (sales.count(), errors.count(), pays.count()) == (
+        t.store_sales.count(), t.delivery_errors.count(), t.store_payments.count()
+    )
+    loaded = payments.ingest_payments(spark, root).count()
+    assert runs.payments_only(t, DEFAULT).count() == t.store_payments.count() + loaded
