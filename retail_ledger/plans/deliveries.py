@@ -13,6 +13,7 @@ from retail_ledger.operators import deliveries as ops
 from retail_ledger.operators import releases
 from retail_ledger.operators.dimensions import store_mapping_conflicts as mapping_conflicts
 from retail_ledger.operators.dimensions import warehouse_lists_report
+from retail_ledger.operators.reservation import reserve_warehouses
 from retail_ledger.sources import replies
 from retail_ledger.sources.tables import Tables
 
@@ -159,3 +160,9 @@ def apply_delivery_results(spark: SparkSession, root: str, cfg: Config = DEFAULT
     return delivery_results(t.store_sales, t.erp_replies).select(
         "txn_key", "line_no", F.col("new_doc_num").alias("doc_num"), F.col("new_doc_entry").alias("doc_entry")
     )
+
+
+def assign_with_reservation(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Warehouse choice where each ready transaction consumes snapshot stock in posting order."""
+    t = Tables(spark, root)
+    return reserve_warehouses(_plan(spark, root, cfg).lines, t.stock_replies)

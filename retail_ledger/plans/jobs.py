@@ -17,6 +17,7 @@ JOBS = {
     "late_pos_lines": ingest.late_pos_lines,
     "unmapped_pos_lines": ingest.unmapped_pos_lines,
     "warehouse_assignment": deliveries.warehouse_assignment,
+    "assign_with_reservation": deliveries.assign_with_reservation,
     "delivery_outcomes": deliveries.delivery_outcomes,
     "delivery_lines": deliveries.delivery_lines,
     "delivery_expenses": deliveries.delivery_expenses,

@@ -99,3 +99,98 @@ def test_spark_plan_matches_the_loop_model(spark, seed):
                     for r in deliveries.delivery_outcomes(spark, root).collect()}
     assert got_rules == want_rules
     assert got_outcomes == want_outcomes
+
+
+def reserving_model(sales, stock_rows):
+    """Transactions by (lowest business date, txn_key), each taking stock when it ends ready."""
+    avail = {}
+    for r in stock_rows:
+        body = r["body"]
+        in_stock = Decimal(body.split('"InStock": ')[1].split(",")[0])
+        committed = Decimal(body.split('"Committed": ')[1].split("}")[0])
+        avail[(r["sku"], r["warehouse"])] = in_stock - committed
+    txns = {}
+    for r in sales:
+        txns.setdefault(r["txn_key"], []).append(r)
+    order = sorted(txns, key=lambda k: (min(r["business_date"] for r in txns[k]), k))
+    taken, out = dict(avail), {}
+    for key in order:
+        lines = sorted(txns[key], key=lambda r: r["line_no"])
+        head = lines[0]
+        is_return = head["modifier"] == 1
+        mapped = (head["drawer"], head["trans_type"] or "DF") in LISTS
+        local, rows, failed = dict(taken), {}, not mapped
+        for r in lines:
+            sku = r["sku"].strip().upper()
+            if sku == "ECOFEE":
+                continue
+            wl = LISTS.get((r["drawer"], (r["duty_type"] or r["trans_type"] or "DF").upper()))
+            left = None
+            if r["warehouse"] and r["warehouse"].strip():
+                wh, rule = r["warehouse"].strip(), "override"
+            elif not wl:
+                wh, rule = None, "unmapped"
+            elif is_return:
+                wh, rule = wl[0], "return"
+            elif sku in ("GIFTWRAP", "SVC-ASSEMBLY"):
+                wh, rule = wl[0], "exempt"
+            else:
+                wh = next((w for w in wl if local.get((sku, w), Decimal(0)) >= r["qty"]), None)
+                rule = "stock" if wh else "short"
+                if wh:
+                    local[(sku, wh)] = local.get((sku, wh), Decimal(0)) - r["qty"]
+                    left = local[(sku, wh)]
+            failed |= rule in ("unmapped", "short")
+            rows[(key, r["line_no"])] = (wh, rule, left)
+        if not failed:
+            taken = local
+        for k, v in rows.items():
+            out[k] = (*v, not failed)
+    return out
+
+
+def dated_case(seed):
+    sales, store_map, stock_rows = random_case(seed)
+    rnd = random.Random(seed * 7)
+    days = {}
+    for r in sales:
+        day = days.setdefault(r["txn_key"], rnd.choice(["2025-12-09", "2025-12-10", "2025-12-11"]))
+        r["business_date"] = f"{day}T00:00:00"
+    return sales, store_map, stock_rows
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_reserving_choice_matches_the_sequential_model(spark, seed):
+    sales, store_map, stock_rows = dated_case(seed)
+    root = empty_tables(spark, ["delivery_errors"], store_sales=sales, store_map=store_map, stock_replies=stock_rows)
+    want = reserving_model(sales, stock_rows)
+    got = {(r.txn_key, r.line_no): (r.warehouse, r.rule, r.remaining, r.ready)
+           for r in deliveries.assign_with_reservation(spark, root).collect()}
+    assert got == want
+
+
+def dense_case(seed):
+    """Many transactions on two SKUs and little stock, so give-backs cascade."""
+    rnd = random.Random(seed)
+    sales = []
+    for t in range(1, 31):
+        day = rnd.choice(["2025-12-09", "2025-12-10"])
+        for n in range(1, rnd.randint(1, 3) + 1):
+            sales.append(sale(f"D{t:02d}", n, rnd.choice(["P1", "P2", "P3"]), Decimal(rnd.randint(1, 3)),
+                              business_date=f"{day}T00:00:00", trans_type="DF", duty_type="DF", warehouse=None))
+    store_map = [store_row(w, "C1DF", drawer="1", duty_type="DF") for w in LISTS[("1", "DF")]]
+    stock_rows = [stock("P1", "WA", 6), stock("P1", "WB", 4), stock("P2", "WA", 5), stock("P2", "WC", 3),
+                  stock("P3", "WB", 1)]
+    return sales, store_map, stock_rows
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_reserving_choice_with_cascading_give_backs(spark, seed):
+    sales, store_map, stock_rows = dense_case(seed)
+    root = empty_tables(spark, ["delivery_errors"], store_sales=sales, store_map=store_map, stock_replies=stock_rows)
+    want = reserving_model(sales, stock_rows)
+    snapshot, _ = model(sales, stock_rows)
+    assert any((w[0], w[1]) != snapshot[k] for k, w in want.items())
+    got = {(r.txn_key, r.line_no): (r.warehouse, r.rule, r.remaining, r.ready)
+           for r in deliveries.assign_with_reservation(spark, root).collect()}
+    assert got == want
