@@ -68,7 +68,7 @@ def _remaining(cands: DataFrame, choices: DataFrame, ready: DataFrame) -> DataFr
     (earlier ready transactions, earlier lines of the same transaction) are windows over
     that one partitioning.
     """
-    events = (
+    events = cut_lineage(
         cands.join(choices.select(*LINE, F.col("pick.wh").alias("chosen")), LINE)
         .filter(F.col("wh") == F.col("chosen"))
         .join(ready, "txn_key")
@@ -132,7 +132,7 @@ def reserve_warehouses(lines: DataFrame, stock_replies: DataFrame) -> DataFrame:
         )
     )
     cands = cut_lineage(_candidates(lines, stock_replies))
-    static_ok = lines.select("txn_key", "static_ok").distinct()
+    static_ok = cut_lineage(lines.select("txn_key", "static_ok").distinct())
     choices = cut_lineage(_choose(cands, F.col("avail")))
     ready = _readiness(choices, static_ok)
     while True:
