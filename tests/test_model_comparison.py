@@ -194,3 +194,50 @@ def test_reserving_choice_with_cascading_give_backs(spark, seed):
     got = {(r.txn_key, r.line_no): (r.warehouse, r.rule, r.remaining, r.ready)
            for r in deliveries.assign_with_reservation(spark, root).collect()}
     assert got == want
+
+
+def test_reserving_choice_on_real_tables_matches_a_sequential_loop(spark):
+    from retail_ledger.config import DEFAULT
+    from retail_ledger.functions import sku_code
+    from retail_ledger.plans.deliveries import build_plan
+    from retail_ledger.sources.replies import stock_snapshot
+    from retail_ledger.sources.tables import Tables
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    t = Tables(spark, root)
+    lines = build_plan(t.store_sales, t.delivery_errors, t.store_map, t.stock_replies, DEFAULT).lines
+    rows = lines.select(
+        "txn_key", "line_no", "business_date", "is_fee", "rule", "chosen_warehouse", "warehouses", "qty",
+        sku_code("sku").alias("sku_code"), "card_code", "any_unmapped",
+    ).collect()
+    avail = {(r.sku_code, r.wh): r.available for r in stock_snapshot(t.stock_replies).collect()}
+    txns = {}
+    for r in rows:
+        txns.setdefault(r.txn_key, []).append(r)
+    order = sorted(txns, key=lambda k: (min(r.business_date for r in txns[k]), k))
+    taken, want = dict(avail), {}
+    for key in order:
+        local, out = dict(taken), {}
+        failed = txns[key][0].card_code is None or txns[key][0].any_unmapped
+        for r in sorted(txns[key], key=lambda r: r.line_no):
+            if r.is_fee:
+                continue
+            left = None
+            if r.rule in ("stock", "short"):
+                wh = next((w for w in r.warehouses if local.get((r.sku_code, w), Decimal(0)) >= r.qty), None)
+                rule = "stock" if wh else "short"
+                if wh:
+                    local[(r.sku_code, wh)] = local.get((r.sku_code, wh), Decimal(0)) - r.qty
+                    left = local[(r.sku_code, wh)]
+            else:
+                wh, rule = r.chosen_warehouse, r.rule
+            failed |= rule == "short"
+            out[(key, r.line_no)] = (wh, rule, left)
+        if not failed:
+            taken = local
+        for k, v in out.items():
+            want[k] = (*v, not failed)
+    got = {(r.txn_key, r.line_no): (r.warehouse, r.rule, r.remaining, r.ready)
+           for r in deliveries.assign_with_reservation(spark, root).collect()}
+    assert got == want
