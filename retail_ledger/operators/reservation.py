@@ -135,7 +135,14 @@ def reserve_warehouses(lines: DataFrame, stock_replies: DataFrame) -> DataFrame:
     static_ok = cut_lineage(lines.select("txn_key", "static_ok").distinct())
     choices = cut_lineage(_choose(cands, F.col("avail")))
     ready = _readiness(choices, static_ok)
+    # Each round settles at least the next line in posting order, so more rounds than
+    # checked lines would mean the rounds do not converge: that is an error, not a cap.
+    bound = choices.count() + 1
+    rounds = 0
     while True:
+        rounds += 1
+        if rounds > bound:
+            raise RuntimeError("reserving warehouse choice did not converge")
         new_choices = cut_lineage(_choose(_remaining(cands, choices, ready), F.col("remaining")))
         moved = _moved(new_choices, choices)
         choices, ready = new_choices, _readiness(new_choices, static_ok)
