@@ -7,7 +7,9 @@ row per document, page or conversation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retail_ledger.llm.personal_data import BASE, find_personal_data, span_list
 from retail_ledger.llm.similar_documents import similar_documents
 
 
@@ -18,3 +20,18 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document: four-word shingles, 85 % similar or more."""
     return similar_documents(_table(spark, root, "documents"), size=4, percent=85)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, and a digest of the spans of valid form."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    spans = span_list(find_personal_data(docs))
+    shown = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    base = F.filter(F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)), lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+    return docs.select("doc_id").join(spans, "doc_id", "left").select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE),
+        F.sha2(F.array_join(F.transform(base, shown), ","), 256).alias("base_sha256"),
+        F.coalesce(F.array_join(F.transform("spans", shown), ","), F.lit("")).alias("spans"),
+    )
