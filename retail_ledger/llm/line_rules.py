@@ -7,23 +7,13 @@ the limit are taken out, and documents that keep too little are rejected.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_ledger.llm.columns import WORD, let, words
 from retail_ledger.llm.joins import spread_join
 
-SPACES = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def _repeated(words: Column) -> Column:
+def _repeated(said: Column) -> Column:
     """Words inside three-word windows that occur twice or more; each word counts once."""
 
     def positions(windows: Column) -> Column:
@@ -44,7 +34,7 @@ def _repeated(words: Column) -> Column:
         windows = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
         return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(positions(h))))
 
-    return F.when(F.size(words) < 4, 0).otherwise(let(words, count))
+    return F.when(F.size(said) < 4, 0).otherwise(let(said, count))
 
 
 def text_rules(docs: DataFrame) -> DataFrame:
@@ -55,9 +45,8 @@ def text_rules(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    inner = F.btrim(text, F.lit(SPACES))
     counts = let(
-        F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+")),
+        words(),
         lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
