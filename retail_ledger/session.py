@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -38,38 +38,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
-        return path
-    if not spark.sparkContext.master.startswith("local"):
+        return path.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
-    path = tempfile.mkdtemp(prefix="retail-ledger-checkpoints-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
-
-    It must be set (``spark.checkpoint.dir``) so that intermediate results survive the
-    loss of an executor; a machine-local folder would not.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="retail-ledger-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the session's checkpoint folder and read it back.
+    """Compute ``df`` now and continue from its checkpoint in the session's shared folder.
 
-    Later steps then start from the written table: a lost executor recomputes from
-    there, and the plans stay short.  Without a configured folder the frame is returned
-    as it is (local runs).
+    A lost executor recomputes from there, and the plans of later steps stay short.  Spark
+    removes the files once nothing refers to them (``cleanCheckpoints`` in
+    :data:`RECOMMENDED_CONF`).
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/lineage/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
