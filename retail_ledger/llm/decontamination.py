@@ -134,6 +134,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: floa
     values, counts = np.unique(np.concatenate(shingles), return_counts=True) if words else (None, None)
     weights = [1 / counts[np.searchsorted(values, s)] for s in shingles]
 
+    # One bit of a shingle's hash range tells that some item may hold it; enough to pass over
+    # places without any, whose share is 0.
+    held = np.zeros(1 << 20, bool)
+    if words:
+        held[values >> np.uint64(44)] = True
+    long = np.array([len(w) for w in words])
+
+    def told(hashes: np.ndarray) -> np.ndarray:
+        """How many shingles before each word may be in an item."""
+        found = np.zeros(len(hashes) + 1, np.int64)
+        if len(hashes) >= size:
+            np.cumsum(held[shingle_hashes(hashes, size) >> np.uint64(44)], out=found[1 : len(hashes) - size + 2])
+            found[len(hashes) - size + 2 :] = found[len(hashes) - size + 1]
+        return found
+
     def share(i: int, place: np.ndarray) -> float:
         here = np.isin(shingles[i], shingle_hashes(place, min(size, len(words[i]))))
         return float(weights[i][here].sum() / weights[i].sum())
@@ -143,15 +158,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 5, least: floa
             for part in text_slices(batch, "text", 1 << 17):
                 found = find_words(part.column("text"), LETTERS, ASCII_LOWER)
                 hashes = found.hashes()
-                sums, best = bit_sums(hashes), {}
+                sums, before, best = bit_sums(hashes), told(hashes), {}
                 for index in classes:
                     starts = np.arange(0, len(hashes) - index.length + 1, index.step)
                     doc = np.searchsorted(found.bounds, starts, side="right") - 1
                     whole = starts + index.length <= found.bounds[doc + 1]
                     starts, doc = starts[whole], doc[whole]
                     window, at = index.within(fingerprints(sums, starts, index.length))
-                    places = np.unique(np.column_stack([doc[window], index.item[at], starts[window] - index.offset[at]]), axis=0)
-                    for d, i, start in places.tolist():
+                    item, begin = index.item[at], starts[window] - index.offset[at]
+                    around = np.clip([begin - long[item] // 8, begin + long[item] + long[item] // 8], 0, len(hashes))
+                    some = (before[around[1]] > before[around[0]]) | (long[item] < size)
+                    for d, i, start in {*zip(doc[window[some]].tolist(), item[some].tolist(), begin[some].tolist(), strict=True)}:
                         first, last = found.bounds[d], found.bounds[d + 1]
                         # A few words around it, as words may have been put in or left out.
                         slack = len(words[i]) // 8
