@@ -3,10 +3,10 @@
 Benchmark items are put into classes of about equal length, and documents are cut into
 overlapping windows sized to the items of each class.  Windows get 64-bit SimHash fingerprints
 of their words; items get one for each place where such a window can begin in them, so a copied
-item always meets a window that lies on the same words.  The bits are split into blocks.  Two
-fingerprints within ``RADIUS`` bits are in one block at most ``RADIUS // BLOCKS`` bits apart, so
-looking up each block among the items' blocks and their near values returns every item within
-the radius, none missed.  The share of the item's weighted shingles that stands in that place of
+item always meets a window that lies on the same words.  The bits are split into blocks with a
+radius each.  Fingerprints that differ by more than its radius in every block differ by more
+than ``RADIUS`` bits, so looking up each block among the items' blocks and their near values
+returns every item within ``RADIUS``, none missed.  The share of the item's weighted shingles that stands in that place of
 the document decides on each candidate.
 """
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from retail_ledger.llm.words import ASCII_LOWER, LETTERS, find_words, shingle_hashes, text_slices
 
-BLOCKS, BLOCK_BITS = 4, 16
-RADIUS = 11
+BLOCK_BITS = 16
+#: Bits that may differ in each block, and thereby in all.
+BLOCK_RADII = (2, 2, 1, 1)
+RADIUS = sum(r + 1 for r in BLOCK_RADII) - 1
 #: Longest item of a class, relative to its shortest.
 GROWTH = 1.5
 
@@ -47,7 +49,7 @@ def fingerprints(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 
 def _blocks(prints: np.ndarray) -> Iterator[np.ndarray]:
-    for b in range(BLOCKS):
+    for b in range(len(BLOCK_RADII)):
         yield (prints >> np.uint64(b * BLOCK_BITS) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
 
 
@@ -56,8 +58,8 @@ class Index:
     """Fingerprints of one class of items: ``item`` and ``offset`` tell where each begins.
 
     Windows hold ``length`` words and begin every ``step`` words.  For a value ``v`` of block
-    ``b``, ``near[b][first[b][v]:first[b][v + 1]]`` are the fingerprints whose block is at most
-    ``RADIUS // BLOCKS`` bits from it.
+    ``b``, ``near[b][first[b][v]:first[b][v + 1]]`` are the fingerprints whose block is within the
+    block's radius of it.
     """
 
     length: int
@@ -79,9 +81,9 @@ class Index:
             item.append(np.full(len(starts), i))
             offset.append(starts)
             prints.append(fingerprints(bit_sums(words), starts, length))
-        flips = np.array([sum(1 << i for i in c) for r in range(RADIUS // BLOCKS + 1) for c in combinations(range(BLOCK_BITS), r)], np.int64)
         first, near = [], []
-        for value in _blocks(np.concatenate(prints)):
+        for value, radius in zip(_blocks(np.concatenate(prints)), BLOCK_RADII, strict=True):
+            flips = np.array([sum(1 << i for i in c) for r in range(radius + 1) for c in combinations(range(BLOCK_BITS), r)], np.int64)
             spread = (value[:, None] ^ flips).ravel()
             order = np.argsort(spread, kind="stable")
             near.append((order // len(flips)).astype(np.int32))

@@ -68,7 +68,8 @@ class Words:
 
 
 def _rounded(n: int) -> int:
-    return 1 << max(16, (n - 1).bit_length())
+    """A length to compute powers for: few different ones, so that they stay cached."""
+    return 1 << max(20, (n - 1).bit_length())
 
 
 def find_words(texts: pa.Array, member: np.ndarray = NOT_SPACE, fold: np.ndarray | None = None) -> Words:
@@ -94,7 +95,7 @@ def find_words(texts: pa.Array, member: np.ndarray = NOT_SPACE, fold: np.ndarray
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), sums)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 900_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``most_bytes``, one row at least.
 
     Numpy work needs several times the size of the text; this bounds it whatever the batch
