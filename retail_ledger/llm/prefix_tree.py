@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Consecutive set elements that one tree node holds.
+from retail_ledger.llm.words import mix
+
+#: Consecutive set elements that a node holds below the root; each further level holds twice as many.
 NODE = 16
 
 
@@ -23,39 +25,38 @@ class PrefixTree:
         starts = np.cumsum(self.sizes) - self.sizes
         self.levels: list[tuple[np.ndarray, ...]] = []
         rows, node = np.arange(len(sets)), np.zeros(len(sets), np.int64)
-        depth = 0
+        depth, width = 0, NODE
         while len(rows):
-            at = starts[rows, None] + depth + np.arange(NODE)
-            inside = depth + np.arange(NODE) < self.sizes[rows, None]
+            at = starts[rows, None] + depth + np.arange(width)
+            inside = depth + np.arange(width) < self.sizes[rows, None]
             held = np.where(inside, codes[np.minimum(at, len(codes) - 1)], len(self.elements))
-            keys, first, below = np.unique(np.column_stack([node, held]), axis=0, return_index=True, return_inverse=True)
-            below = below.reshape(-1)
+            path = mix(mix(held.astype(np.uint64) + np.arange(width, dtype=np.uint64) * np.uint64(1 << 40)).sum(axis=1) + node.astype(np.uint64))
+            keys, first, below = np.unique(path, return_index=True, return_inverse=True)
             size = self.sizes[rows]
             shortest, longest = np.full(len(keys), np.iinfo(np.int64).max), np.zeros(len(keys), np.int64)
             np.minimum.at(shortest, below, size)
             np.maximum.at(longest, below, size)
             last = np.where(inside[first], held[first], -1).max(axis=1)
-            ended = size <= depth + NODE
-            self.levels.append((keys[:, 0], keys[:, 1:], last, shortest, longest, rows[ended], below[ended]))
-            rows, node = rows[~ended], below[~ended]
-            depth += NODE
+            depth += width
+            ended = size <= depth
+            self.levels.append((depth, node[first], held[first], last, shortest, longest, rows[ended], below[ended]))
+            rows, node, width = rows[~ended], below[~ended], 2 * width
 
     def search(self, query: np.ndarray, percent: int) -> np.ndarray:
         """Positions of the sets with ``100 * intersection >= percent * union``."""
-        at = np.searchsorted(self.elements, query)
-        at = at[(at < len(self.elements))]
-        at = at[np.isin(self.elements[at], query, assume_unique=True)] if len(at) else at
+        at = np.minimum(np.searchsorted(self.elements, query), len(self.elements) - 1)
+        at = at[self.elements[at] == query]
         member = np.zeros(len(self.elements) + 1, np.int64)
         member[at] = 1
         seen = np.searchsorted(query, self.elements, side="right")  # query elements up to each element
         found, overlap, alive = [], np.zeros(1, np.int64), np.ones(1, bool)
-        for depth, (parent, held, last, shortest, longest, rows, node) in enumerate(self.levels, 1):
+        for depth, parent, held, last, shortest, longest, rows, node in self.levels:
             live = np.flatnonzero(alive[parent])
             if not len(live):
                 break
             total = np.zeros(len(parent), np.int64)
             total[live] = overlap[parent[live]] + member[held[live]].sum(axis=1)
-            most = total[live] + np.minimum(len(query) - seen[last[live]], np.maximum(longest[live] - depth * NODE, 0))
+            most = total[live] + np.minimum(len(query) - seen[last[live]], np.maximum(longest[live] - depth, 0))
             alive = np.zeros(len(parent), bool)
             alive[live] = (100 + percent) * most >= percent * (len(query) + shortest[live])
             hit = alive[node] & ((100 + percent) * total[node] >= percent * (len(query) + self.sizes[rows]))

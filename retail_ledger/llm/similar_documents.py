@@ -136,7 +136,7 @@ def _search(docs: DataFrame, blocks: DataFrame, size: int, percent: int) -> Data
         .select("doc_id", "shingles", F.explode("at").alias("at"))
         .select("doc_id", "shingles", "at.*")
         .groupBy("cluster", "low", "high")
-        .applyInArrow(lambda table: link(table), "a long, b long")
+        .applyInArrow(link, "a long, b long")
     )
 
 

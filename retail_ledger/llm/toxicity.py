@@ -135,7 +135,7 @@ def _mark(hashed: np.ndarray, doc: np.ndarray, toxic_doc: np.ndarray, least: flo
     return marked
 
 
-def learn_toxicity(labelled: DataFrame, most_docs: int = 5_000) -> Field:
+def learn_toxicity(labelled: DataFrame, most_docs: int = 2_500) -> Field:
     """Fit a field to ``text, toxic`` rows (1 is toxic); null labels and texts are left out.
 
     ``most_docs`` bounds the sample that is fitted on the driver, about; it is drawn evenly by
