@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 16
@@ -27,6 +27,11 @@ def connected(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     neighbours and then the label of that label, so long chains shrink by more than half.
     Labels are checkpointed after each step; nothing but a count reaches the driver.
     """
+    # Many edges to the same few hubs say the same: tie each node to its smallest neighbour
+    # only, and that one to the node's other smaller neighbours.
+    down = edges.select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).where("a < b").distinct()
+    low = down.select(F.min("a").over(Window.partitionBy("b")).alias("low"), "a", "b")
+    edges, src, dst = low.select(F.col("low").alias("a"), F.explode(F.array("a", "b")).alias("b")), "a", "b"
     both = (
         edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
         .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("other")))
