@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +93,8 @@ def expense_amount(c: ColumnOrName) -> Column:
 def doc_key(card_code: ColumnOrName, doc_date: ColumnOrName, trans_type: ColumnOrName) -> Column:
     """Key of a daily document: ``card_code|yyyy-MM-dd|trans_type``."""
     return F.concat_ws("|", _c(card_code), F.date_format(_c(doc_date), "yyyy-MM-dd"), _c(trans_type))
+
+
+def fixed_time(at: datetime) -> Column:
+    """A given time as a zone-less timestamp, whatever the zone of the host or session is."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")

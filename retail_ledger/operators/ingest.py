@@ -69,15 +69,19 @@ def classify_pos_lines(
     rows = rows.join(loaded_keys(sales), ["key_ci", "line_no"], "left").withColumn(
         "loaded", F.coalesce("loaded", F.lit(False))
     )
-    w = Window.partitionBy("eligible", "loaded", "key_ci", "line_no").orderBy(
-        *[F.col(c).asc_nulls_first() for c in WINNER_ORDER]
-    )
-    rows = rows.withColumn("_rank", F.row_number().over(w))
     mapping = dimension_tables(store_map, cfg).first_mapping.withColumnRenamed("company_map", "company")
     rows = rows.select("*", *sales_store_key(duty=F.col("trans_type_n"))).join(mapping, KEY, "left")
+    # Only a row that can load wins its key; others never keep it from loading.
+    loadable = F.col("eligible") & ~F.col("loaded") & ~F.col("duty_conflict") & F.col("card_code").isNotNull()
+    w = Window.partitionBy("key_ci", "line_no").orderBy(
+        F.col("_loadable").desc(), *[F.col(c).asc_nulls_first() for c in WINNER_ORDER]
+    )
+    rows = rows.withColumn("_loadable", loadable).withColumns(
+        {"_rank": F.row_number().over(w), "_won": F.first("_loadable").over(w)}
+    )
     disposition = (
         F.when(~F.col("eligible"), "ineligible")
-        .when(F.col("loaded") | (F.col("_rank") > 1), "duplicate")
+        .when(F.col("loaded") | (F.col("_won") & (F.col("_rank") > 1)), "duplicate")
         .when(F.col("duty_conflict"), "duty_conflict")
         .when(F.col("card_code").isNull(), "unmapped")
         .otherwise("new")

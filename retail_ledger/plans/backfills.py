@@ -132,7 +132,9 @@ def next_sales(spark: SparkSession, root: str, step: str, cfg: Config = DEFAULT)
         found = ops.resolve_doc_entries(sales, t.doc_lookups).select("doc_num", "doc_entry")
         return ops.apply_updates(sales, found, ["doc_num"], ["doc_entry"])
     if step == "ticket_no":
-        return ops.apply_updates(sales, ops.fill_ticket_no(sales, t.pos_lines).dropDuplicates(key), key, ["ticket_no"])
+        missing = F.coalesce("ticket_no", F.lit("")) == ""
+        filled = ops.fill_ticket_no(sales, t.pos_lines).dropDuplicates(key)
+        return ops.apply_updates(sales.filter(missing), filled, key, ["ticket_no"]).unionByName(sales.filter(~missing))
     if step == "duty_type":
         filled = ops.migrate_duty_type(sales, t.pos_lines).dropDuplicates(key)
         return ops.apply_updates(sales.withColumn("_null", F.col("duty_type").isNull()),

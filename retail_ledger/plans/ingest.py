@@ -143,7 +143,7 @@ def unmapped_pos_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     """Lines an ingest run skips, or a stream holds, because their store key has no mapping.
 
     One row per POS row whose ingest disposition is ``unmapped``: it is eligible, not
-    loaded, wins its key and has no duty conflict, so it loads as soon as its key
+    loaded, has no duty conflict and no other row of its key loads, so it can load as soon as its key
     (drawer, store number, transaction duty) gets a mapping row.
     """
     t = Tables(spark, root)

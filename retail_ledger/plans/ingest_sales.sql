@@ -21,6 +21,8 @@ fresh AS (
       ORDER BY transaction_id NULLS FIRST, item_line_id NULLS FIRST, qty NULLS FIRST, ext_amount NULLS FIRST, untaxed_amount NULLS FIRST, list_price NULLS FIRST, grand_total NULLS FIRST, net_total NULLS FIRST, business_date NULLS FIRST, seq NULLS FIRST, line_number NULLS FIRST, ticket NULLS FIRST, site NULLS FIRST, store NULLS FIRST, drawer NULLS FIRST, trans_type NULLS FIRST, duty_type NULLS FIRST, action NULLS FIRST, sku NULLS FIRST, description NULLS FIRST, tax_code NULLS FIRST, orig_drawer NULLS FIRST, orig_ticket NULLS FIRST, inventory_location NULLS FIRST, view_type NULLS FIRST, txn_kind NULLS FIRST) AS rn
   FROM eligible e
   WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.k = upper(e.txn_key) AND l.line_no = e.line_no)
+    AND NOT (e.tt = 'DP' AND e.dt = 'DF' AND NOT e.is_fee)
+    AND EXISTS (SELECT 1 FROM store_map m WHERE upper(m.drawer) = upper(e.drawer) AND m.store = e.store_n AND upper(m.duty_type) = e.tt)
 ),
 mapping AS (
   SELECT kd, ks, kt, company FROM (
