@@ -92,17 +92,45 @@ def repair_duty_type(sales: DataFrame, pos_lines: DataFrame) -> DataFrame:
     )
 
 
+def pos_header_tax(pos_lines: DataFrame) -> DataFrame:
+    """Header tax per (drawer, seq) of the POS view, the minimum on ties."""
+    return pos_lines.groupBy("drawer", "seq").agg(F.min(F.col("grand_total") - F.col("net_total")).alias("pos_tax"))
+
+
 def backfill_sales_tax(sales: DataFrame, pos_lines: DataFrame) -> DataFrame:
     """Null sales tax filled with the POS header tax (minimum over matches), else 0."""
-    header = pos_lines.groupBy("drawer", "seq").agg(
-        F.min(F.col("grand_total") - F.col("net_total")).alias("pos_tax")
-    )
     missing = sales.filter(F.col("sales_tax").isNull())
-    return missing.join(header, ["drawer", "seq"], "left").select(
+    return missing.join(pos_header_tax(pos_lines), ["drawer", "seq"], "left").select(
         "txn_key", "line_no", F.coalesce("pos_tax", F.lit(0)).cast("decimal(18,4)").alias("sales_tax")
     )
 
 
+def sales_with_pos_values(sales: DataFrame, pos_lines: DataFrame, step: str) -> DataFrame:
+    """Next sales table after a backfill from the POS view.
+
+    Each row is filled by its own drawer and sequence, so rows that repeat a
+    (txn_key, line_no) keep their own values.
+    """
+    if step == "ticket_no":
+        lookup = ticket_lookup(pos_lines).filter(~F.col("conflict")).withColumnRenamed("ticket_no", "pos_ticket")
+        keyed = sales.withColumn("k_drawer", F.upper(F.trim("drawer"))).join(lookup, ["k_drawer", "seq"], "left")
+        value = F.when(F.coalesce("ticket_no", F.lit("")) == "", F.coalesce("pos_ticket", "ticket_no")).otherwise(
+            F.col("ticket_no"))
+        return keyed.withColumn("ticket_no", value).select(*sales.columns)
+    if step == "sales_tax":
+        keyed = sales.join(pos_header_tax(pos_lines), ["drawer", "seq"], "left")
+        value = F.coalesce("sales_tax", "pos_tax", F.lit(0)).cast("decimal(18,4)")
+        return keyed.withColumn("sales_tax", value).select(*sales.columns)
+    keyed = sales.join(pos_line_duty(pos_lines), ["drawer", "seq", "line_no"], "left")
+    if step == "duty_type":
+        value = F.coalesce("duty_type", "pos_duty", "trans_type", F.lit("DF"))
+    elif step == "duty_repair":
+        value = F.coalesce("pos_duty", "duty_type")
+    else:
+        raise ValueError(f"unknown backfill step {step!r}")
+    return keyed.withColumn("duty_type", value).select(*sales.columns)
+
+
 def new_txn_key(store: Column, drawer: Column, seq: Column) -> Column:
     """Current transaction key: store, drawer and seq; null when a part is null."""
     return F.concat(store, drawer, seq.cast("string"))

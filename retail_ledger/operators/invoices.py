@@ -21,15 +21,15 @@ GROUP = ["card_code", "doc_date", "trans_type", "doc_type"]
 DAY_KEY = ["card_code", "doc_date", "trans_type"]
 
 
-def with_accounts(sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+def with_accounts(sales: DataFrame, store_map: DataFrame, cfg: Config, how: str = "inner") -> DataFrame:
     """Sales lines joined to every account their (drawer, store, trans_type) maps to.
 
-    A key with two accounts yields the line once per account.  The account map is a
-    small dimension and is broadcast behind a size check.
+    A key with two accounts yields the line once per account; ``how="left"`` keeps lines
+    without one.  The account map is a small dimension and is broadcast behind a size check.
     """
     accounts = dimension_tables(store_map, cfg).accounts
     keyed = sales.select("*", *store_key(F.col("drawer"), int_or_zero("store"), F.col("trans_type")))
-    return keyed.join(accounts, KEY).drop(*KEY)
+    return keyed.join(accounts, KEY, how).drop(*KEY)
 
 
 def delivered(sales: DataFrame, cfg: Config) -> DataFrame:
@@ -68,23 +68,39 @@ def group_documents(candidates: DataFrame) -> DataFrame:
     return candidates.select(*GROUP, "doc_entry").distinct()
 
 
+def pending_day_lines(sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+    """Lines of the window not yet posted or failed, with account and day."""
+    pending = sales.filter((F.col("doc_num").isNull() | (F.col("doc_num") == -1)) & in_window(cfg))
+    return with_accounts(pending, store_map, cfg).withColumn("doc_date", F.to_date("business_date"))
+
+
+def erred_day_lines(errors: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+    """Lines of the window that have an open error row, with account and day."""
+    keys = errors.select("txn_key", "line_no").distinct()
+    erred = sales.filter(in_window(cfg)).join(keys, ["txn_key", "line_no"], "left_semi")
+    return with_accounts(erred, store_map, cfg).withColumn("doc_date", F.to_date("business_date"))
+
+
 def blocked_by_pending(sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
     """Account-days (per duty type) with a line not yet posted or failed."""
-    pending = sales.filter(F.col("doc_num").isNull() | (F.col("doc_num") == -1))
-    return (
-        with_accounts(pending, store_map, cfg)
-        .select("card_code", F.to_date("business_date").alias("doc_date"), "trans_type")
-        .distinct()
-    )
+    return pending_day_lines(sales, store_map, cfg).select(*DAY_KEY).distinct()
 
 
 def blocked_by_errors(errors: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
     """Account-days with an open error row on any of their lines, in either duty type."""
-    erred = sales.join(errors.select("txn_key", "line_no").distinct(), ["txn_key", "line_no"], "left_semi")
+    return erred_day_lines(errors, sales, store_map, cfg).select("card_code", "doc_date").distinct()
+
+
+def day_branches(days: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+    """Branch number of each account-day in ``days``: the company of its first posted sale."""
+    sold = sales.filter((F.col("doc_num") > 0) & (F.col("modifier") == 0))
+    first = F.min(F.struct("business_date", "txn_key", "line_no", "company")).getField("company")
     return (
-        with_accounts(erred, store_map, cfg)
-        .select("card_code", F.to_date("business_date").alias("doc_date"))
-        .distinct()
+        with_accounts(sold, store_map, cfg)
+        .withColumn("doc_date", F.to_date("business_date"))
+        .join(days.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
+        .groupBy(*DAY_KEY)
+        .agg(int_or_zero(first).alias("branch"))
     )
 
 

@@ -127,28 +127,12 @@ def next_sales(spark: SparkSession, root: str, step: str, cfg: Config = DEFAULT)
     """
     t = Tables(spark, root)
     sales = t.store_sales
-    key = ["txn_key", "line_no"]
     if step == "doc_entry":
         found = ops.resolve_doc_entries(sales, t.doc_lookups).select("doc_num", "doc_entry")
         return ops.apply_updates(sales, found, ["doc_num"], ["doc_entry"])
-    if step == "ticket_no":
-        missing = F.coalesce("ticket_no", F.lit("")) == ""
-        filled = ops.fill_ticket_no(sales, t.pos_lines).dropDuplicates(key)
-        return ops.apply_updates(sales.filter(missing), filled, key, ["ticket_no"]).unionByName(sales.filter(~missing))
-    if step == "duty_type":
-        filled = ops.migrate_duty_type(sales, t.pos_lines).dropDuplicates(key)
-        return ops.apply_updates(sales.withColumn("_null", F.col("duty_type").isNull()),
-                                 filled.withColumn("_null", F.lit(True)), [*key, "_null"], ["duty_type"]).drop("_null")
-    if step == "duty_repair":
-        return ops.apply_updates(sales, ops.repair_duty_type(sales, t.pos_lines).dropDuplicates(key), key,
-                                 ["duty_type"])
-    if step == "sales_tax":
-        filled = ops.backfill_sales_tax(sales, t.pos_lines).dropDuplicates(key)
-        return ops.apply_updates(sales.withColumn("_null", F.col("sales_tax").isNull()),
-                                 filled.withColumn("_null", F.lit(True)), [*key, "_null"], ["sales_tax"]).drop("_null")
     if step == "rekey":
         return ops.rekeyed_sales(sales)
-    raise ValueError(f"unknown backfill step {step!r}")
+    return ops.sales_with_pos_values(sales, t.pos_lines, step)
 
 
 def doc_entry_hits(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -163,6 +147,25 @@ def doc_entry_hits(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Dat
     )
 
 
+def backfill_summary(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """How many documents and rows the document-entry and ticket backfills fill, skip or miss."""
+    t = Tables(spark, root)
+    entries = doc_entry_hits(spark, root, cfg).select(
+        F.lit("doc_entry").alias("backfill"),
+        F.when(F.col("outcome") == "hit", "updated").otherwise("missed").alias("outcome"), "n",
+    )
+    missing = t.store_sales.filter(F.col("ticket_no").isNull() | (F.col("ticket_no") == "")).select(
+        F.upper(F.trim("drawer")).alias("k_drawer"), "seq"
+    )
+    outcome = F.when(F.col("conflict"), "conflict").when(~F.col("conflict"), "updated").otherwise("missed")
+    tickets = (
+        missing.join(ops.ticket_lookup(t.pos_lines), ["k_drawer", "seq"], "left")
+        .groupBy(F.lit("ticket_no").alias("backfill"), outcome.alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return entries.unionByName(tickets)
+
+
 def duty_repair_report(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     """Row counts by (duty_type, trans_type) of the sales table after the duty repair."""
     return duty_counts(next_sales(spark, root, "duty_repair", cfg))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports, runs
+from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports, runs, tracing
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -71,6 +71,11 @@ JOBS = {
     "approx_basket_quantiles": reports.approx_basket_quantiles,
     "run_summary": reports.run_summary,
     "posting_latency": reports.posting_latency,
+    "order_to_cash": tracing.order_to_cash,
+    "trace_returns": tracing.trace_returns,
+    "verify_loaded_sales": tracing.verify_loaded_sales,
+    "invoice_blockers": tracing.invoice_blockers,
+    "backfill_summary": backfills.backfill_summary,
     "plan_deliveries": runs.plan_deliveries,
     "sync_run": runs.sync_run,
     "invoice_run": runs.invoice_run,
