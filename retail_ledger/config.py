@@ -34,6 +34,8 @@ class Config:
     max_broadcast_rows: int = 250_000
     # doc_entry value that excludes a posted line from invoicing.
     excluded_doc_entry: int = 99999999
+    # Folder that keeps the tables and documents runs write; unset: a new one per run in the checkpoint folder.
+    output: str | None = None
     # Tender types an incoming payment can carry, upper-cased.
     payment_types: tuple[str, ...] = field(default=("CASH", "CREDITCARD", "CHECK", "TRANSFER"))
 

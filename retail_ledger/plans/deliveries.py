@@ -29,7 +29,10 @@ class DeliveryPlan:
 
 def build_plan(sales: DataFrame, errors: DataFrame, store_map: DataFrame, stock_replies: DataFrame,
                cfg: Config = DEFAULT) -> DeliveryPlan:
-    lines = ops.plan_lines(ops.pending_lines(sales, errors, cfg), store_map, stock_replies, cfg)
+    return plan_views(ops.plan_lines(ops.pending_lines(sales, errors, cfg), store_map, stock_replies, cfg))
+
+
+def plan_views(lines: DataFrame) -> DeliveryPlan:
     return DeliveryPlan(lines, lines.filter(~F.col("is_fee")), lines.filter(F.col("is_header")))
 
 

@@ -79,5 +79,6 @@ JOBS = {
     "plan_deliveries": runs.plan_deliveries,
     "sync_run": runs.sync_run,
     "invoice_run": runs.invoice_run,
-    "write_outbox": runs.write_outbox_job,
+    "due_documents": runs.due_documents,
+    "write_outbox": runs.write_outbox,
 }
