@@ -1,29 +1,37 @@
-"""Command line: run one job over a data folder and write its result as Parquet.
-
-    python -m retail_ledger <job> <data folder> <output folder>
-    python -m retail_ledger --list
-"""
+"""Command line: run one job over a data folder and write its result as Parquet."""
 
 from __future__ import annotations
 
-import sys
+import argparse
+import dataclasses
+from datetime import date, datetime
 
+from retail_ledger.config import DEFAULT, Config
 from retail_ledger.plans.jobs import JOBS
 from retail_ledger.session import build_session
 
 
-def main(argv: list[str]) -> int:
-    if argv[:1] == ["--list"]:
-        print("\n".join(sorted(JOBS)))
-        return 0
-    if len(argv) != 3 or argv[0] not in JOBS:
-        print(__doc__.strip(), file=sys.stderr)
-        return 2
-    name, root, out = argv
-    spark = build_session()
-    JOBS[name](spark, root).write.mode("errorifexists").parquet(out)
-    return 0
+def parse_args(argv: list[str] | None, now: datetime) -> tuple[argparse.Namespace, Config]:
+    """The arguments and the run settings they make; business date and run time default to now."""
+    parser = argparse.ArgumentParser(prog="python -m retail_ledger", description=__doc__)
+    parser.add_argument("--list", action="version", version="\n".join(sorted(JOBS)), help="print the jobs' names")
+    parser.add_argument("job", choices=sorted(JOBS), metavar="job")
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("result", help="new folder for the job's result")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, default=now.replace(microsecond=0),
+                        help="time stamped on written rows, as 2026-01-01T06:00:00 (default: now)")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="business date (default: the day of the run time)")
+    parser.add_argument("--output", help="folder that keeps the next tables and the outbox from run to run")
+    args = parser.parse_args(argv)
+    return args, dataclasses.replace(
+        DEFAULT, run_ts=args.run_time, as_of=args.as_of or args.run_time.date(), output=args.output
+    )
+
+
+def main() -> None:
+    args, cfg = parse_args(None, datetime.now())
+    JOBS[args.job](build_session(), args.data, cfg).write.mode("errorifexists").parquet(args.result)
 
 
 if __name__ == "__main__":
-    sys.exit(main(sys.argv[1:]))
+    main()
