@@ -4,8 +4,8 @@ Every document is the set of hashes of its word shingles, sorted by hash.  That
 order lets all sets be paths of a prefix tree.  The tree is spread over the cluster:
 
 1. *Copies.*  Documents with equal sets form one class, which goes on as a single set.
-2. *Shared path pieces.*  Sets that hold the same ``RUN`` elements in a row, near the start
-   of their paths, may be similar.  Connected classes of such sets are the parts of the tree
+2. *Shared path pieces.*  Sets that hold the same few elements in a row, near the start of
+   their paths, may be similar.  Connected classes of such sets are the parts of the tree
    that must be searched together.
 3. *Search.*  Each part is built as a :class:`~retail_ledger.llm.prefix_tree.PrefixTree`
    in a task and searched for each of its sets.  A part too large for one task is cut by
@@ -13,16 +13,20 @@ order lets all sets be paths of a prefix tree.  The tree is spread over the clus
    forest of the links that it finds, never all pairs.
 4. *Components.*  The forests of all parts are joined into components.
 
-Two sets of 85 % similarity differ in at most 15 % of their union, so some ``RUN`` common
-elements always stand in a row (six do in long sets).  Hash order is random, so the first
-``STARTS`` places of longer paths miss every such run with a probability under 1e-8 for a
-pair at the threshold; up to ``STARTS`` elements none can be missed.  All links that the
-search reports are checked exactly.
+The elements that only one of two sets has cut their common ones into rows.  A longest row
+has a least length, which follows from the size of the union and the similarity asked for; at
+80 % it is ``RUN`` in unions of 16 elements or more, but down to two in smaller ones.  Each set
+offers pieces of all lengths that its possible unions call for, so short sets are found like
+long ones.  Up to ``STARTS`` elements no link can be missed.  Hash order is random, so the first
+``STARTS`` places of longer paths miss every common row with a probability under 1e-8 for a pair
+that is just 80 % similar, and less for closer ones.  All links that the search reports are
+checked exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,9 @@ from retail_ledger.llm.joins import connected, spread_join
 from retail_ledger.llm.prefix_tree import forest
 from retail_ledger.llm.words import ASCII_LOWER, find_words, shingle_hashes, text_slices
 
+#: Longest path piece, and how many places of a path pieces begin at.
 RUN = 4
-STARTS = 64
+STARTS = 84
 #: Set elements that one block of a part holds, about; a task holds two blocks.
 BLOCK = 300_000
 
@@ -53,11 +58,21 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def _runs(ordered: np.ndarray) -> np.ndarray:
-    return shingle_hashes(ordered[: STARTS + RUN - 1], RUN)
+@lru_cache(maxsize=1 << 16)
+def run_lengths(n: int, percent: int) -> tuple[int, ...]:
+    """Lengths of the pieces by which a set of ``n`` elements meets every similar, unequal one."""
+    union = np.arange(n, 100 * n // percent + 1)
+    apart = union * (100 - percent) // 100
+    longest = -(-(union - apart) // (apart + 1))
+    return tuple(np.unique(np.minimum(longest, RUN)[apart > 0]).tolist())
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+def _runs(ordered: np.ndarray, percent: int) -> np.ndarray:
+    runs = [shingle_hashes(ordered[: STARTS + n - 1], n) for n in run_lengths(len(ordered), percent)]
+    return np.concatenate(runs) if runs else ordered[:0]
+
+
+def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, print, runs``: set size, hash of the whole set, first path pieces."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +83,7 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                         part.column("doc_id").cast(pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                        _lists([_runs(s) for s in sets]),
+                        _lists([_runs(s, percent) for s in sets]),
                     ],
                     ["doc_id", "n_shingles", "print", "runs"],
                 )
@@ -149,7 +164,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     one shingle; a null text or one without words has none and is linked with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = shingle_sets(docs, size).checkpoint()
+    sets = shingle_sets(docs, size, percent).checkpoint()
     classes = (
         sets.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min(F.struct("doc_id", "runs")).alias("first")).select("n_shingles", "print", "first.*").checkpoint()
     )

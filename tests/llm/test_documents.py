@@ -32,15 +32,8 @@ def _table(spark, texts):
 ODD = [None, "", " \n\t ", "one", "Ünï ✓ 漢字 🙂", "x" * 200_000, "a b c d"]
 
 
-def test_similar_documents_equals_all_pairs(spark):
-    base = [_text(i) for i in range(6)]
-    texts = list(ODD)
-    for i, text in enumerate(base):
-        words = text.split()
-        texts += [text, text, text.upper()]
-        for at in range(i + 1):
-            texts.append(" ".join(words[: 10 * at] + ["new"] + words[10 * at :]))
-    size, percent = 4, 85
+def _all_pairs(texts, size, percent):
+    """``doc_id, n_shingles, component_id`` from comparing every text with every other."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower() if (text or "").isascii() else text)
@@ -50,8 +43,30 @@ def test_similar_documents_equals_all_pairs(spark):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return [(i, len(s), group[i]) for i, s in enumerate(sets)]
+
+
+def test_similar_documents_equals_all_pairs(spark):
+    base = [_text(i) for i in range(6)]
+    texts = list(ODD)
+    for i, text in enumerate(base):
+        words = text.split()
+        texts += [text, text, text.upper()]
+        for at in range(i + 1):
+            texts.append(" ".join(words[: 10 * at] + ["new"] + words[10 * at :]))
+    rows = similar_documents(_table(spark, texts), 4, 85).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == _all_pairs(texts, 4, 85)
+
+
+@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
+def test_short_similar_documents_equal_all_pairs(spark, size, percent):
+    texts = []
+    for n in range(8, 21):
+        for seed in range(24):
+            text = _text(100 * n + seed, n)
+            texts += [text, f"{text} new"]
     rows = similar_documents(_table(spark, texts), size, percent).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == [(i, len(s), group[i]) for i, s in enumerate(sets)]
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == _all_pairs(texts, size, percent)
 
 
 def test_line_rules_count_whole_texts_and_drop_furniture(spark):
