@@ -67,7 +67,7 @@ def balanced_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Text statistics and verdict of every document, with lines that a source repeats taken out."""
+    """Text statistics, verdict and text of every document, with lines that a source repeats taken out."""
     return apply_line_rules(_table(spark, root, "documents"))
 
 

@@ -69,36 +69,53 @@ def text_rules(docs: DataFrame) -> DataFrame:
 
 
 def furniture(docs: DataFrame, host: str = "source", limit: int = 100) -> DataFrame:
-    """Words of each document on lines that more than ``limit`` documents of its host share.
+    """Lines of each document that more than ``limit`` documents of its host share.
 
     Lines are compared without case, digits or outer and repeated blanks; lines without a
     letter are ignored.  Documents with the same text count as one document, so a text isn't
     furniture for being copied whole.  A null host is a host of its own.  Returns
-    ``doc_id, line_words`` with a row for each document that has such lines.
+    ``doc_id, line_words, places`` with a row for each document that has such lines: their
+    words, and their sorted places among its lines, from 0.
     """
     norm = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D\d]+", " "))
     lines = F.filter(
         F.transform(
-            F.split("text", "\n"), lambda x: F.struct(F.xxhash64(norm(x)).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"), x.rlike(r"\p{L}").alias("said"))
+            F.split("text", "\n"),
+            lambda x, i: F.struct(F.xxhash64(norm(x)).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"), i.alias("place"), x.rlike(r"\p{L}").alias("said")),
         ),
         lambda x: x["said"],
     )
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("print"), F.explode(lines).alias("at"))
-    rows = rows.groupBy("doc_id", "host", "print", "at.line").agg(F.sum("at.words").alias("words")).checkpoint()
+    rows = rows.select("doc_id", "host", "print", "at.line", "at.words", "at.place").checkpoint()
     common = (
         rows.select("host", "line", "print").distinct().groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit).drop("docs")
     )
-    return spread_join(rows, common, ["host", "line"], F.col("doc_id")).groupBy("doc_id").agg(F.sum("words").alias("line_words"))
+    return (
+        spread_join(rows, common, ["host", "line"], F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.sum("words").alias("line_words"), F.sort_array(F.collect_list("place")).alias("places"))
+    )
+
+
+def _without(places: Column) -> Column:
+    """The text without the lines at ``places``: what stands between each two of them, joined."""
+
+    def between(lines: Column) -> Column:
+        start = lambda i: F.coalesce(F.get(places, i - 1) + 1, F.lit(0))
+        return F.flatten(F.transform(F.concat(places, F.array(F.size(lines))), lambda end, i: F.slice(lines, start(i) + 1, end - start(i))))
+
+    return F.array_join(let(F.split("text", "\n"), between), "\n")
 
 
 def apply_line_rules(docs: DataFrame, host: str = "source", limit: int = 100, least_left: float = 0.5) -> DataFrame:
-    """The rules of :func:`text_rules`, ``line_words`` and the verdict ``kept`` for each document.
+    """The counts of :func:`text_rules`, ``line_words``, the verdict ``kept`` and the cleaned ``text``.
 
-    ``docs`` has a unique ``doc_id``, ``text`` and the ``host`` column.  A document is
-    rejected where a base rule fails, or where less than ``least_left`` of its words are left
-    once the host's common lines are out.
+    ``docs`` has a unique ``doc_id``, ``text`` and the ``host`` column.  Every document is
+    returned, its text without the host's common lines.  It is rejected where a base rule
+    fails, or where less than ``least_left`` of its words are left once those lines are out.
     """
-    rules = text_rules(docs.select("doc_id", "text")).drop("text")
+    rules = text_rules(docs.select("doc_id", "text"))
     out = rules.join(furniture(docs, host, limit), "doc_id", "left").withColumn("line_words", F.coalesce("line_words", F.lit(0)))
     left = F.col("n_words") - F.col("line_words") >= least_left * F.col("n_words")
-    return out.withColumn("kept", ~F.col("base_failed") & left)
+    clean = F.when(F.col("places").isNull(), F.col("text")).otherwise(_without(F.col("places")))
+    return out.select(*(c for c in out.columns if c not in ("text", "places")), (~F.col("base_failed") & left).alias("kept"), clean.alias("text"))

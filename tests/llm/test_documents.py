@@ -83,6 +83,15 @@ def test_line_rules_count_whole_texts_and_drop_furniture(spark):
     assert not any(rows[i].kept for i in range(9, 15)) and rows[15].kept
 
 
+def test_common_lines_are_taken_out_of_the_text(spark):
+    own = [_text(i, 60) for i in range(6)]
+    texts = [f"Menu 1\n{own[0]}\n\n menu  2\n12\nMENU\n", f"{own[1]}\nmenu", "menu", *(f"menu\n{t}\n" for t in own[2:]), None, "", "other\n\n"]
+    docs = _table(spark, texts).selectExpr("doc_id", "text", "'host' source")
+    rows = {r.doc_id: r for r in apply_line_rules(docs, limit=5).collect()}
+    assert [rows[i].text for i in range(len(texts))] == [f"{own[0]}\n\n12\n", own[1], "", *(f"{t}\n" for t in own[2:]), None, "", "other\n\n"]
+    assert [rows[i].line_words for i in range(4)] == [5, 1, 1, 1]
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Made-up addresses and numbers; the card number is a well-known test number.
     texts = [*ODD, "é me@mail.example.com, +1 (555) 010-2030 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112", "1" * 50_000 + "@"]
