@@ -1,8 +1,8 @@
 """Quality rules and cross-document line frequency, in Spark SQL functions alone.
 
 A line that many documents of one host share is furniture of the site, not text.  Lines are
-normalised and hashed, the distinct documents behind each are counted per host, lines above
-the limit are taken out, and documents that keep too little are rejected.
+normalised and hashed, the distinct documents behind each are counted per host, lines that
+a large share of them have are taken out, and documents that keep too little are rejected.
 """
 
 from __future__ import annotations
@@ -68,9 +68,10 @@ def text_rules(docs: DataFrame) -> DataFrame:
     )
 
 
-def furniture(docs: DataFrame, host: str = "source", limit: int = 100) -> DataFrame:
-    """Lines of each document that more than ``limit`` documents of its host share.
+def furniture(docs: DataFrame, host: str = "source", limit: int = 5, share: float = 0.1) -> DataFrame:
+    """Lines of each document that more than ``share`` of its host's documents have.
 
+    They must also be more than ``limit`` documents, as a share of a few says little.
     Lines are compared without case, digits or outer and repeated blanks; lines without a
     letter are ignored.  Documents with the same text count as one document, so a text isn't
     furniture for being copied whole.  A null host is a host of its own.  Returns
@@ -87,9 +88,9 @@ def furniture(docs: DataFrame, host: str = "source", limit: int = 100) -> DataFr
     )
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("print"), F.explode(lines).alias("at"))
     rows = rows.select("doc_id", "host", "print", "at.line", "at.words", "at.place").checkpoint()
-    common = (
-        rows.select("host", "line", "print").distinct().groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit).drop("docs")
-    )
+    hosts = rows.select("host", "print").distinct().groupBy("host").agg(F.count("*").alias("all"))
+    often = rows.select("host", "line", "print").distinct().groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit)
+    common = spread_join(often, hosts, ["host"], F.col("line")).where(F.col("docs") > share * F.col("all")).select("host", "line")
     return (
         spread_join(rows, common, ["host", "line"], F.col("doc_id"))
         .groupBy("doc_id")
@@ -107,7 +108,7 @@ def _without(places: Column) -> Column:
     return F.array_join(let(F.split("text", "\n"), between), "\n")
 
 
-def apply_line_rules(docs: DataFrame, host: str = "source", limit: int = 100, least_left: float = 0.5) -> DataFrame:
+def apply_line_rules(docs: DataFrame, host: str = "source", limit: int = 5, share: float = 0.1, least_left: float = 0.5) -> DataFrame:
     """The counts of :func:`text_rules`, ``line_words``, the verdict ``kept`` and the cleaned ``text``.
 
     ``docs`` has a unique ``doc_id``, ``text`` and the ``host`` column.  Every document is
@@ -115,7 +116,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", limit: int = 100, le
     fails, or where less than ``least_left`` of its words are left once those lines are out.
     """
     rules = text_rules(docs.select("doc_id", "text"))
-    out = rules.join(furniture(docs, host, limit), "doc_id", "left").withColumn("line_words", F.coalesce("line_words", F.lit(0)))
+    out = rules.join(furniture(docs, host, limit, share), "doc_id", "left").withColumn("line_words", F.coalesce("line_words", F.lit(0)))
     left = F.col("n_words") - F.col("line_words") >= least_left * F.col("n_words")
     clean = F.when(F.col("places").isNull(), F.col("text")).otherwise(_without(F.col("places")))
     return out.select(*(c for c in out.columns if c not in ("text", "places")), (~F.col("base_failed") & left).alias("kept"), clean.alias("text"))

@@ -92,6 +92,13 @@ def test_common_lines_are_taken_out_of_the_text(spark):
     assert [rows[i].line_words for i in range(4)] == [5, 1, 1, 1]
 
 
+def test_common_lines_are_a_share_of_the_source(spark):
+    rows = [(f"menu\n{_text(i, 9)}", "small") for i in range(12)] + [(f"menu\n{_text(i, 9)}" if i < 120 else _text(i, 9), "large") for i in range(1500)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    found = apply_line_rules(docs).where("line_words > 0").collect()
+    assert {r.doc_id for r in found} == set(range(12))
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Made-up addresses and numbers; the card number is a well-known test number.
     texts = [*ODD, "é me@mail.example.com, +1 (555) 010-2030 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111111111111112", "1" * 50_000 + "@"]
