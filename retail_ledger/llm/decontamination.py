@@ -25,7 +25,7 @@ from retail_ledger.llm.words import ASCII_LOWER, LETTERS, find_words, shingle_ha
 
 BLOCK_BITS = 16
 #: Bits that may differ in each block, and thereby in all.
-BLOCK_RADII = (2, 2, 1, 1)
+BLOCK_RADII = (2, 2, 2, 2)
 RADIUS = sum(r + 1 for r in BLOCK_RADII) - 1
 #: Longest item of a class, relative to its shortest.
 GROWTH = 1.5

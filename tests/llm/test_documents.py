@@ -4,9 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from retail_ledger.llm.decontamination import find_leaks
+from retail_ledger.llm.decontamination import Index, find_leaks
 from retail_ledger.llm.importance import resample, select_quality
 from retail_ledger.llm.language import identify_language, learn_languages
 from retail_ledger.llm.line_rules import apply_line_rules
@@ -153,6 +154,14 @@ def test_leaks_are_found_at_every_offset(spark):
     assert find_leaks(_table(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_fingerprints_within_eleven_bits_are_found():
+    rng = np.random.default_rng(1)
+    index = Index.build([(0, rng.integers(0, 1 << 63, 20, np.uint64))], 0.8)
+    for _ in range(300):
+        flips = sum(1 << int(b) for b in rng.choice(64, 11, replace=False))
+        assert 0 in index.within(index.prints[:1] ^ np.uint64(flips))[1]
+
+
 def test_mixing_meets_equal_targets(spark):
     texts = [" ".join(["bado keli"] * 20)] * 30 + [" ".join(["stran grift"] * 20)] * 10 + ODD
     docs = _table(spark, texts)
