@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_ledger.llm.columns import sample_each
+
 PROBES = 3
 UNKNOWN = "und"
 
@@ -84,17 +86,15 @@ class LanguageFilter:
         return self.languages[best], float(true[best] / max(true.sum(), 1e-9))
 
 
-def learn_languages(labelled: DataFrame, most_docs: int = 8_000, least_share: float = 0.002, most_ratio: float = 4.0) -> LanguageFilter:
+def learn_languages(labelled: DataFrame, most_docs: int = 2_000, least_share: float = 0.002, most_ratio: float = 4.0) -> LanguageFilter:
     """Learn from ``text, lang`` rows; null languages and texts are left out.
 
-    ``most_docs`` bounds the learning sample over all languages, about: beyond it, an even
-    share of rows is taken by a hash of the text.  A language contains the trigrams found in
+    ``most_docs`` bounds the learning sample of each language, about: beyond it, an even share
+    of its rows is taken by a hash of the text, so rare languages are learned from all theirs.  A language contains the trigrams found in
     at least ``least_share`` of its sampled texts, which bounds how many are gathered.
     Without labelled rows the filter knows no language.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, most_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20)))
+    sample = sample_each(labelled.where("lang is not null and text is not null").select("lang", "text"), "lang", most_docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_ledger.llm.columns import let, words
+from retail_ledger.llm.columns import let, sample_each, words
 
 BUCKETS = 1 << 13
 
@@ -27,16 +27,14 @@ def _buckets() -> Column:
     return F.transform(words(), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
 
 
-def learn_domains(labelled: DataFrame, most_docs: int = 4_000) -> dict[str, list[float]]:
+def learn_domains(labelled: DataFrame, most_docs: int = 1_000) -> dict[str, list[float]]:
     """Log probability of each word bucket in each domain, from ``text, domain`` rows.
 
-    Rows with a null domain are left out.  ``most_docs`` bounds the learning sample, about:
-    beyond it, an even share of rows is taken by a hash of the text.  The number of domains
-    must be small; one list of :data:`BUCKETS` numbers for each reaches the driver.
+    Rows with a null domain are left out.  ``most_docs`` bounds the learning sample of each
+    domain, about: beyond it, an even share of its rows is taken by a hash of the text, so rare
+    domains are learned from all theirs.  The number of domains must be small; one list of :data:`BUCKETS` numbers for each reaches the driver.
     """
-    labelled = labelled.where("domain is not null and text is not null").select("domain", "text")
-    share = min(1.0, most_docs / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= int(share * (1 << 20)))
+    sample = sample_each(labelled.where("domain is not null and text is not null").select("domain", "text"), "domain", most_docs)
     counts = sample.select("domain", F.explode(_buckets()).alias("word")).groupBy("domain", "word").agg(F.count("*").alias("n")).collect()
     model: dict[str, list[float]] = {}
     for row in counts:

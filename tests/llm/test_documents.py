@@ -11,7 +11,7 @@ from retail_ledger.llm.decontamination import Index, find_leaks
 from retail_ledger.llm.importance import resample, select_quality
 from retail_ledger.llm.language import identify_language, learn_languages
 from retail_ledger.llm.line_rules import apply_line_rules
-from retail_ledger.llm.mixing import mix_to_targets
+from retail_ledger.llm.mixing import learn_domains, mix_to_targets
 from retail_ledger.llm.personal_data import find_personal_data, redact
 from retail_ledger.llm.similar_documents import similar_documents
 from retail_ledger.llm.toxicity import learn_toxicity, score_toxicity
@@ -124,6 +124,13 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in empty} == {"und"}
 
 
+def test_rare_languages_and_domains_are_learned(spark):
+    rows = [(_text(i, 9), "often") for i in range(3000)] + [(f"stran grift plock {i}", "rare") for i in range(5)]
+    seen = spark.createDataFrame(rows, "text string, lang string")
+    assert learn_languages(seen, most_docs=50).languages == ["often", "rare"]
+    assert list(learn_domains(seen.withColumnRenamed("lang", "domain"), most_docs=50)) == ["often", "rare"]
+
+
 def test_quality_sample_keeps_good_texts_and_draws_k(spark):
     texts = [*ODD] + [_text(i) for i in range(40)] + ["buy%%% now&&& " * 40 for _ in range(8)]
     docs = _table(spark, texts)
