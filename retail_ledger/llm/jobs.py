@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_ledger.llm.decontamination import find_leaks
+from retail_ledger.llm.exact_copies import mark_copies
 from retail_ledger.llm.importance import select_quality
 from retail_ledger.llm.language import identify_language, learn_languages
 from retail_ledger.llm.line_rules import apply_line_rules
@@ -33,6 +34,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return similar_documents(_table(spark, root, "documents"), size=4, percent=85)
 
 
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one that is kept of all with the same text."""
+    return mark_copies(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts by kind, all spans, and a digest of the spans of valid form."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
