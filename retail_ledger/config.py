@@ -32,6 +32,8 @@ class Config:
     release_all_errors: bool = False
     # A dimension is broadcast only when it holds at most this many rows.
     max_broadcast_rows: int = 250_000
+    # Buckets of the kept keys of loaded lines; about one per core of the cluster.
+    key_buckets: int = 64
     # doc_entry value that excludes a posted line from invoicing.
     excluded_doc_entry: int = 99999999
     # Folder that keeps the tables and documents runs write; unset: a new one per run in the checkpoint folder.

@@ -69,6 +69,26 @@ def classify_pos_lines(
     rows = rows.join(loaded_keys(sales), ["key_ci", "line_no"], "left").withColumn(
         "loaded", F.coalesce("loaded", F.lit(False))
     )
+    return _dispositions(rows, store_map, cfg)
+
+
+def fresh_lines(pos_lines: DataFrame, loaded: DataFrame, cfg: Config) -> DataFrame:
+    """Eligible POS lines that aren't loaded yet.
+
+    ``loaded`` has the ``key_ci, line_no`` of all loaded lines, repeats allowed.  Loaded lines
+    are gone before anything is sorted, so a daily run sorts the day's lines only.
+    """
+    rows = with_duties(pos_lines.filter(eligible(cfg)), cfg).withColumn("key_ci", F.upper("txn_key"))
+    return rows.join(loaded, ["key_ci", "line_no"], "left_anti")
+
+
+def classify_fresh_lines(pos_lines: DataFrame, loaded: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+    """As :func:`classify_pos_lines`, without ineligible and loaded lines."""
+    rows = fresh_lines(pos_lines, loaded, cfg)
+    return _dispositions(rows.withColumns({"eligible": F.lit(True), "loaded": F.lit(False)}), store_map, cfg)
+
+
+def _dispositions(rows: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
     mapping = dimension_tables(store_map, cfg).first_mapping.withColumnRenamed("company_map", "company")
     rows = rows.select("*", *sales_store_key(duty=F.col("trans_type_n"))).join(mapping, KEY, "left")
     # Only a row that can load wins its key; others never keep it from loading.
@@ -126,15 +146,15 @@ def project_sales(mapped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def new_sales_rows(pos_lines: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
-    """Sales rows to append: eligible, not yet loaded, winning their key, no duty conflict, mapped."""
-    classified = classify_pos_lines(pos_lines, sales, store_map, cfg)
-    return project_sales(classified.filter(F.col("disposition") == "new"))
+    """Sales rows to append: eligible, not in ``sales`` yet, winning their key, no duty conflict, mapped."""
+    return sales_to_load(pos_lines, loaded_keys(sales).drop("loaded"), store_map, cfg)
 
 
-def new_sales_with_source(pos_lines: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
-    """As :func:`new_sales_rows`, keeping the source line's transaction id and line id."""
-    classified = classify_pos_lines(pos_lines, sales, store_map, cfg).filter(F.col("disposition") == "new")
-    return project_sales(classified, extra=("transaction_id", "item_line_id"))
+def sales_to_load(pos_lines: DataFrame, loaded: DataFrame, store_map: DataFrame, cfg: Config,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """As :func:`new_sales_rows`, given the keys of all loaded lines; ``extra`` source columns are carried."""
+    classified = classify_fresh_lines(pos_lines, loaded, store_map, cfg)
+    return project_sales(classified.filter(F.col("disposition") == "new"), extra)
 
 
 def duty_conflict_lines(pos_lines: DataFrame, cfg: Config) -> DataFrame:

@@ -16,6 +16,7 @@ from retail_ledger.config import Config
 from retail_ledger.functions import int_or_zero
 from retail_ledger.operators.dimensions import KEY, dimension_tables, store_key
 from retail_ledger.sources.replies import parse_base_docs, parse_base_expenses
+from retail_ledger.sources.tables import day_range
 
 GROUP = ["card_code", "doc_date", "trans_type", "doc_type"]
 DAY_KEY = ["card_code", "doc_date", "trans_type"]
@@ -43,9 +44,7 @@ def delivered(sales: DataFrame, cfg: Config) -> DataFrame:
 
 def in_window(cfg: Config, column: str = "business_date"):
     """Business day within the look-back window; written on the raw timestamp so Parquet can skip."""
-    return (F.col(column) >= F.lit(cfg.window_start).cast("timestamp_ntz")) & (
-        F.col(column) < F.date_add(F.lit(cfg.window_end), 1).cast("timestamp_ntz")
-    )
+    return day_range(column, cfg.window_start, cfg.window_end)
 
 
 def posted_invoice_keys(invoices: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from retail_ledger.config import DEFAULT, Config
 from retail_ledger.functions import int_or_zero, txn_key
 from retail_ledger.operators import ingest as ops
 from retail_ledger.operators.dimensions import KEY, dimension_tables, sales_store_key
+from retail_ledger.session import cut_lineage
 from retail_ledger.sources.tables import Tables, scan_pos_lines
 
 INGEST_COLUMNS = [
@@ -27,7 +28,7 @@ def new_sales(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFram
     """Full sales rows that an ingest run appends (pending, doc_num null)."""
     t = Tables(spark, root)
     require_store_map(t.store_map)
-    return ops.new_sales_rows(t.pos_lines, t.store_sales, t.store_map, cfg)
+    return ops.sales_to_load(t.pos_lines, t.loaded_keys(), t.store_map, cfg)
 
 
 def ingest_sales(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -57,7 +58,9 @@ def ingest_sales_bounded(spark: SparkSession, root: str, cfg: Config = DEFAULT)
     """About ``batch_size`` new lines per run, whole transactions only."""
     t = Tables(spark, root)
     require_store_map(t.store_map)
-    rows = ops.new_sales_with_source(t.pos_lines, t.store_sales, t.store_map, cfg)
+    # Computed once: the lines decide which transactions are taken, and are then taken themselves.
+    rows = cut_lineage(ops.sales_to_load(
+        t.pos_lines, t.loaded_keys(), t.store_map, cfg, extra=("transaction_id", "item_line_id")))
     return ops.bounded_batch(rows, cfg.batch_size).select(
         "txn_key", "line_no", "company", "business_date", "sku", "qty", "trans_type", "duty_type", "modifier"
     )
@@ -130,7 +133,7 @@ def late_pos_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Dat
     """Lines ingest would append now whose store already has later days loaded."""
     t = Tables(spark, root)
     require_store_map(t.store_map)
-    new = ops.new_sales_rows(t.pos_lines, t.store_sales, t.store_map, cfg)
+    new = ops.sales_to_load(t.pos_lines, t.loaded_keys(), t.store_map, cfg)
     latest = t.store_sales.groupBy("store").agg(F.max(F.to_date("business_date")).alias("latest_day"))
     rows = new.withColumn("business_day", F.to_date("business_date")).join(latest, "store")
     return rows.filter(F.col("business_day") < F.col("latest_day")).select(
@@ -147,7 +150,7 @@ def unmapped_pos_lines(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     (drawer, store number, transaction duty) gets a mapping row.
     """
     t = Tables(spark, root)
-    rows = ops.classify_pos_lines(t.pos_lines, t.store_sales, t.store_map, cfg)
+    rows = ops.classify_fresh_lines(t.pos_lines, t.loaded_keys(), t.store_map, cfg)
     return rows.filter(F.col("disposition") == "unmapped").select(
         "transaction_id", "item_line_id", "txn_key", "line_no", "drawer",
         int_or_zero("store").alias("store"), F.col("trans_type_n").alias("trans_type"), "sku",

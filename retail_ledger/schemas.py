@@ -91,7 +91,19 @@ ERP_REPLIES = _struct(
 
 DOC_LOOKUPS = _struct("doc_kind string, doc_num bigint, fetched_at timestamp_ntz, body string")
 
+# Replies of the ERP that runs have applied, and documents that they have sent.
+APPLIED_REPLIES = _struct("reply_id bigint, received_at timestamp_ntz")
+SENT_DOCUMENTS = _struct("doc_kind string, doc_key string, attempt int, sent_at timestamp_ntz, body string")
+
+# Tables that only runs write; no data folder has them.
+RUN_TABLES: dict[str, T.StructType] = {
+    "held_lines": POS_LINES,
+    "applied_replies": APPLIED_REPLIES,
+    "sent_documents": SENT_DOCUMENTS,
+}
+
 TABLES: dict[str, T.StructType] = {
+    **RUN_TABLES,
     "pos_lines": POS_LINES,
     "pos_tenders": POS_TENDERS,
     "store_map": STORE_MAP,

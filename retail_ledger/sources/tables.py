@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 from retail_ledger import schemas
 
 
+#: Column with the business day of each table that grows from run to run.
+DAYS = {
+    "store_sales": "business_date",
+    "delivery_errors": "business_date",
+    "store_payments": "business_date",
+    "daily_invoices": "doc_date",
+    "held_lines": "business_date",
+    "applied_replies": "received_at",
+    "sent_documents": "sent_at",
+}
+
+
+def day_range(column: str, start: date, end: date) -> Column:
+    """True on the days ``start..end``; written on the raw column, so that Parquet can skip row groups."""
+    return (F.col(column) >= F.lit(start).cast("timestamp_ntz")) & (
+        F.col(column) < F.date_add(F.lit(end), 1).cast("timestamp_ntz")
+    )
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -41,6 +60,14 @@ class Tables:
         setattr(self, name, df)
         return df
 
+    def between(self, name: str, start: date, end: date) -> DataFrame:
+        """Rows of table ``name`` on business days ``start..end``."""
+        return getattr(self, name).filter(day_range(DAYS[name], start, end))
+
+    def loaded_keys(self) -> DataFrame:
+        """``key_ci, line_no`` of every loaded sales line, ``key_ci`` being the upper-cased txn_key."""
+        return self.store_sales.select(F.upper("txn_key").alias("key_ci"), "line_no")
+
 
 def scan_pos_lines(spark: SparkSession, root: str) -> DataFrame:
     """The POS line view with its 26 selected columns (``txn_kind`` is only filtered on)."""
@@ -55,14 +82,9 @@ def day_between(c: Column, start: date, end: date) -> Column:
 def scan_pos_tenders(pos_tenders: DataFrame, start: date, end: date) -> DataFrame:
     """Tenders of business days ``start..end``, normalised as the invoicing program reads them.
 
-    A missing change flag means "not change"; the business date becomes its day.  The
-    range test is written on the raw timestamp as well so that Parquet can skip row
-    groups outside it.
+    A missing change flag means "not change"; the business date becomes its day.
     """
-    in_range = (F.col("business_date") >= F.lit(start).cast("timestamp_ntz")) & (
-        F.col("business_date") < F.date_add(F.lit(end), 1).cast("timestamp_ntz")
-    )
-    return pos_tenders.filter(in_range).select(
+    return pos_tenders.filter(day_range("business_date", start, end)).select(
         "transaction_id",
         "tender_id",
         "amount",

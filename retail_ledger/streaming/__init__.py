@@ -1,5 +1,5 @@
-"""Continuous sales ingest over arriving POS line files."""
+"""Continuous ingest of arriving POS line files."""
 
-from retail_ledger.streaming.ingest_stream import added_sales, held_lines, run_ingest, start_ingest_stream
+from retail_ledger.streaming.ingest_stream import load_arrivals, run_ingest, start_ingest_stream
 
-__all__ = ["added_sales", "held_lines", "run_ingest", "start_ingest_stream"]
+__all__ = ["load_arrivals", "run_ingest", "start_ingest_stream"]
