@@ -12,6 +12,7 @@ from retail_ledger.functions.core import (
     sku_code,
     sku_in,
     ticket_no,
+    trimmed,
     txn_key,
     unit_price,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "sku_code",
     "sku_in",
     "ticket_no",
+    "trimmed",
     "txn_key",
     "unit_price",
 ]

@@ -19,16 +19,25 @@ def _c(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Characters that Unicode counts as white space, but for the four separators at 28 to 31.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not 28 <= ord(c) <= 31)
+
+
+def trimmed(c: ColumnOrName) -> Column:
+    """Text without white space of any kind at both ends; tabs and no-break spaces come with pasted codes."""
+    return F.btrim(_c(c), F.lit(WHITE_SPACE))
+
+
 def is_blank(c: ColumnOrName) -> Column:
-    """Null, empty or only spaces."""
+    """Null, empty or only white space."""
     c = _c(c)
-    return c.isNull() | (F.trim(c) == F.lit(""))
+    return c.isNull() | (trimmed(c) == F.lit(""))
 
 
 def has_text(c: ColumnOrName) -> Column:
-    """Not null and not only spaces; written so that the null test reaches the Parquet scan."""
+    """Not null and not only white space; written so that the null test reaches the Parquet scan."""
     c = _c(c)
-    return c.isNotNull() & (F.trim(c) != F.lit(""))
+    return c.isNotNull() & (trimmed(c) != F.lit(""))
 
 
 def txn_key(store: ColumnOrName, drawer: ColumnOrName, seq: ColumnOrName) -> Column:
@@ -43,7 +52,7 @@ def ticket_no(site: ColumnOrName, drawer: ColumnOrName, ticket: ColumnOrName) ->
 
 def int_or_zero(c: ColumnOrName) -> Column:
     """A store or branch number read from text: an optionally signed integer after trimming, else 0."""
-    t = F.trim(_c(c))
+    t = trimmed(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), F.coalesce(t.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
 
 
@@ -59,7 +68,7 @@ def duty_label(trans_type: ColumnOrName) -> Column:
 
 def sku_code(c: ColumnOrName) -> Column:
     """SKU as the ERP knows it: trimmed and upper-cased."""
-    return F.upper(F.trim(_c(c)))
+    return F.upper(trimmed(c))
 
 
 def sku_in(c: ColumnOrName, codes: Iterable[str] | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retail_ledger.config import Config
 
-from retail_ledger.functions import int_or_zero
+from retail_ledger.functions import int_or_zero, trimmed
 
 KEY = ["k_drawer", "k_store", "k_duty"]
 
@@ -47,7 +47,7 @@ def first_store_mapping(store_map: DataFrame) -> DataFrame:
 
 def _warehouse_list(wh: Column) -> Column:
     """Trimmed, upper-cased, distinct, ascending, blanks left out."""
-    cleaned = F.upper(F.trim(wh))
+    cleaned = F.upper(trimmed(wh))
     return F.array_sort(F.collect_set(F.when(cleaned != "", cleaned)))
 
 

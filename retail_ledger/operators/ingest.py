@@ -157,6 +157,12 @@ def sales_to_load(pos_lines: DataFrame, loaded: DataFrame, store_map: DataFrame,
     return project_sales(classified.filter(F.col("disposition") == "new"), extra)
 
 
+def new_sales_with_source(pos_lines: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+    """As :func:`new_sales_rows`, keeping the source line's transaction id and line id."""
+    loaded = loaded_keys(sales).drop("loaded")
+    return sales_to_load(pos_lines, loaded, store_map, cfg, extra=("transaction_id", "item_line_id"))
+
+
 def duty_conflict_lines(pos_lines: DataFrame, cfg: Config) -> DataFrame:
     """Eligible duty-free lines of duty-paid transactions (fee SKU excepted), repeats included."""
     rows = with_duties(pos_lines.filter(eligible(cfg)), cfg)

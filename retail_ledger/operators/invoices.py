@@ -92,11 +92,11 @@ def blocked_by_errors(errors: DataFrame, sales: DataFrame, store_map: DataFrame,
 
 def day_branches(days: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
     """Branch number of each account-day in ``days``: the company of its first posted sale."""
-    sold = sales.filter((F.col("doc_num") > 0) & (F.col("modifier") == 0))
+    sold = sales.filter((F.col("doc_num") > 0) & (F.col("modifier") == 0)).withColumn("doc_date", F.to_date("business_date"))
+    sold = sold.join(days.select("doc_date").distinct(), "doc_date", "left_semi")  # before mapping stores to accounts
     first = F.min(F.struct("business_date", "txn_key", "line_no", "company")).getField("company")
     return (
         with_accounts(sold, store_map, cfg)
-        .withColumn("doc_date", F.to_date("business_date"))
         .join(days.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
         .groupBy(*DAY_KEY)
         .agg(int_or_zero(first).alias("branch"))
@@ -107,10 +107,16 @@ def base_kind(doc_type):
     return F.when(doc_type == "RET", "Returns").otherwise("DeliveryNotes")
 
 
-def open_base_lines(base_docs: DataFrame) -> DataFrame:
-    """Distinct open lines of readable base documents (copies of one reply collapse)."""
+def referenced_docs(base_docs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Stored replies of the base documents in ``docs``; no other body is ever decoded."""
+    wanted = docs.select(F.col("base_kind").alias("doc_kind"), "doc_entry").distinct()
+    return base_docs.join(wanted, ["doc_kind", "doc_entry"], "left_semi")
+
+
+def open_base_lines(base_docs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Distinct open lines of the readable base documents in ``docs`` (copies of one reply collapse)."""
     return (
-        parse_base_docs(base_docs)
+        parse_base_docs(referenced_docs(base_docs, docs))
         .filter("is_open")
         .select(F.col("doc_kind").alias("base_kind"), "doc_entry", F.col("line_num").alias("base_line"))
         .distinct()
@@ -132,7 +138,7 @@ def invoice_plan(
     """(distinct group documents, groups with status): both views share one candidate plan."""
     candidates = invoice_candidates(sales, store_map, invoices, cfg)
     docs = group_documents(candidates).withColumn("base_kind", base_kind(F.col("doc_type")))
-    readable = open_base_lines(base_docs).select("base_kind", "doc_entry").distinct().withColumn("ok", F.lit(True))
+    readable = open_base_lines(base_docs, docs).select("base_kind", "doc_entry").distinct().withColumn("ok", F.lit(True))
     linked = docs.join(readable, ["base_kind", "doc_entry"], "left")
     groups = linked.groupBy(*GROUP).agg(
         F.count(F.lit(1)).cast("int").alias("doc_count"),
@@ -158,7 +164,7 @@ def ready_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def base_lines(ready_docs: DataFrame, base_docs: DataFrame) -> DataFrame:
     """One (BaseType, BaseEntry, BaseLine) per open line of each ready group's base documents."""
-    return ready_docs.join(open_base_lines(base_docs), ["base_kind", "doc_entry"]).select(
+    return ready_docs.join(open_base_lines(base_docs, ready_docs), ["base_kind", "doc_entry"]).select(
         *GROUP,
         F.when(F.col("doc_type") == "RET", 16).otherwise(15).alias("base_type"),
         F.col("doc_entry").alias("base_entry"),
@@ -168,7 +174,7 @@ def base_lines(ready_docs: DataFrame, base_docs: DataFrame) -> DataFrame:
 
 def consolidated_expenses(ready_docs: DataFrame, base_docs: DataFrame) -> DataFrame:
     """Expenses summed per code over a group's base documents; attributes of the first one."""
-    expenses = parse_base_expenses(base_docs).withColumnRenamed("doc_kind", "base_kind")
+    expenses = parse_base_expenses(referenced_docs(base_docs, ready_docs)).withColumnRenamed("doc_kind", "base_kind")
     # Replies for one document are copies: keep one document's expense array.
     expenses = expenses.dropDuplicates(["base_kind", "doc_entry", "pos"])
     joined = ready_docs.join(expenses, ["base_kind", "doc_entry"])

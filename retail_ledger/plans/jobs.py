@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports, runs, tracing
+from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports, runs, saved, tracing
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -79,6 +79,10 @@ JOBS = {
     "plan_deliveries": runs.plan_deliveries,
     "sync_run": runs.sync_run,
     "invoice_run": runs.invoice_run,
-    "due_documents": runs.due_documents,
-    "write_outbox": runs.write_outbox,
+    "due_documents": saved.due_documents,
+    "write_outbox": saved.write_outbox,
+    "save_sync": saved.save_sync,
+    "nightly_close": saved.nightly_close,
+    "close_payments": saved.close_payments,
+    "take_replies": saved.take_replies,
 }

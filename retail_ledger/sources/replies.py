@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retail_ledger.functions import sku_code, trimmed
+
+
 def _fields(*pairs: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in pairs])
 
@@ -86,7 +89,7 @@ def stock_snapshot(stock_replies: DataFrame) -> DataFrame:
     """
     parsed = parse_stock(stock_replies)
     return parsed.groupBy(
-        F.upper(F.trim("sku")).alias("sku_code"), F.upper(F.trim("warehouse")).alias("wh")
+        sku_code("sku").alias("sku_code"), F.upper(trimmed("warehouse")).alias("wh")
     ).agg(F.max("available").alias("available"))
 
 

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from retail_ledger.functions import (
     expense_amount,
+    has_text,
     int_or_zero,
+    is_blank,
     normalize_duty,
     sku_in,
     ticket_no,
+    trimmed,
     txn_key,
     unit_price,
 )
+from retail_ledger.operators.dimensions import warehouse_lists_report
 
 
 def test_int_or_zero(spark):
@@ -23,6 +27,18 @@ def test_int_or_zero(spark):
     assert got == [7, 7, 0, 0, 0, 0, -4]
 
 
+def test_white_space_of_any_kind_is_trimmed(spark):
+    df = spark.createDataFrame([("\t7\u00a0",), (" \u3000\n",), ("a b\r",)], "s string")
+    rows = df.select(trimmed("s"), int_or_zero("s"), has_text("s"), is_blank("s")).collect()
+    assert [tuple(r) for r in rows] == [("7", 7, True, False), ("", 0, False, True), ("a b", 0, True, False)]
+
+
+def test_warehouse_codes_lose_tabs(spark):
+    rows = [("\tw1 ", "1", 10, "DF"), ("W1", "1", 10, "df"), ("\n", "1", 10, "DF")]
+    df = spark.createDataFrame(rows, "warehouse string, drawer string, store int, duty_type string")
+    assert [r.warehouses for r in warehouse_lists_report(df).collect()] == [["W1"]]
+
+
 def test_normalize_duty(spark):
     df = spark.createDataFrame([("dutyfree",), ("df",), (" DF",), ("",), (None,), ("DutyPaid",)], "s string")
     got = [r[0] for r in df.select(normalize_duty("s")).collect()]

@@ -6,7 +6,8 @@ import json
 from pyspark.sql import functions as F
 
 from retail_ledger.config import DEFAULT
-from retail_ledger.plans import backfills, runs
+from retail_ledger.plans import backfills, saved
+from retail_ledger.sources.state import State
 from retail_ledger.sources.tables import Tables
 from tests.conftest import data_root
 from tests.tables import base_doc, empty_tables, invoice, payment, sale, stock, store_row, tender
@@ -48,9 +49,9 @@ def case(spark):
 
 
 def test_due_documents_are_written_once_and_accepted_ones_never_again(spark, tmp_path):
-    t = Tables(spark, case(spark))
-    cfg = dataclasses.replace(DEFAULT, output=str(tmp_path))
-    sent = {(r.doc_kind, r.doc_key, r.attempt): json.loads(r.body) for r in runs.send_due_documents(t, cfg).collect()}
+    root = case(spark)
+    cfg = dataclasses.replace(DEFAULT, output=str(tmp_path), key_buckets=2)
+    sent = {(r.doc_kind, r.doc_key, r.attempt): json.loads(r.body) for r in saved.write_outbox(spark, root, cfg).collect()}
     assert set(sent) == {
         ("DeliveryNotes", "NEW", 1), ("DeliveryNotes", "REJECTED", 2),
         ("Invoices", "C10|2025-12-11|DF", 1), ("IncomingPayments", "C10|2025-12-13|DF", 1),
@@ -60,21 +61,20 @@ def test_due_documents_are_written_once_and_accepted_ones_never_again(spark, tmp
     assert sent["Invoices", "C10|2025-12-11|DF", 1]["DocumentLines"] == [{"BaseEntry": 4001, "BaseLine": 0, "BaseType": 15}]
 
     for kind in {k for k, _, _ in sent}:
-        rows = spark.read.json(str(tmp_path / "outbox" / f"doc_kind={kind}")).collect()
+        rows = spark.read.json(str(tmp_path / "outbox" / "*" / f"doc_kind={kind}")).collect()
         assert {(kind, r.doc_key, r.attempt): json.loads(r.body) for r in rows} == {
             k: v for k, v in sent.items() if k[0] == kind
         }
-    assert runs.send_due_documents(t, cfg).count() == 0
+    assert saved.write_outbox(spark, root, cfg).count() == 0
 
     # An invoice created by its reply has the branch of its day's first sale, though that day has an open line.
-    (state, *_) = tmp_path.glob("tables-*")
-    (row,) = Tables(spark, str(state)).daily_invoices.collect()
+    (row,) = State(spark, root, str(tmp_path / "state"), 2).daily_invoices.collect()
     assert (row.company, row.branch_id, row.invoice_num, row.invoice_entry) == (3, 3, 903, 4003)
 
 
 def test_no_accepted_document_is_due(spark):
     root = data_root("sf0.001")
-    due = runs.due_documents(spark, root)
+    due = saved.due_documents(spark, root)
     accepted = Tables(spark, root).erp_replies.groupBy("doc_kind", "doc_key").agg(
         F.max_by(F.col("http_status") < 300, F.struct("attempt", "received_at", "reply_id")).alias("ok"),
         F.max("attempt").alias("tried"),
