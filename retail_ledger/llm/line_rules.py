@@ -86,8 +86,10 @@ def furniture(docs: DataFrame, host: str = "source", limit: int = 5, share: floa
         ),
         lambda x: x["said"],
     )
-    rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("print"), F.explode(lines).alias("at"))
-    rows = rows.select("doc_id", "host", "print", "at.line", "at.words", "at.place").checkpoint()
+    # One narrow row for each document is kept; the lines are taken apart when they are read.
+    found = docs.select("doc_id", F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit(""))).alias("host"), F.xxhash64("text").alias("print"), lines.alias("at"))
+    found = found.select("doc_id", "host", "print", *(F.col(f"at.{c}").alias(c) for c in ("line", "words", "place"))).checkpoint()
+    rows = found.select("doc_id", "host", "print", F.explode(F.arrays_zip("line", "words", "place")).alias("at")).select("doc_id", "host", "print", "at.*")
     hosts = rows.select("host", "print").distinct().groupBy("host").agg(F.count("*").alias("all"))
     often = rows.select("host", "line", "print").distinct().groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > limit)
     common = spread_join(often, hosts, ["host"], F.col("line")).where(F.col("docs") > share * F.col("all")).select("host", "line")
