@@ -125,16 +125,26 @@ def resample(weights: DataFrame, k: int, seed: int = 1) -> DataFrame:
     return keys.where((F.col("key") > key) | ((F.col("key") == key) & (F.col("doc_id") <= doc_id)))
 
 
-def select_quality(docs: DataFrame, labels: DataFrame, floor: float = -9.0, prior: float = 20.0, seed: int = 1) -> DataFrame:
+def _some_good(labels: DataFrame, most: int) -> DataFrame:
+    """Ids of all documents labelled as good, or about ``most`` of them by a hash of the id."""
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    return good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.lit(good.count()) < F.lit(most << 20))
+
+
+def select_quality(
+    docs: DataFrame, labels: DataFrame, floor: float = -9.0, prior: float = 20.0, seed: int = 1, most_good: int = 50_000
+) -> DataFrame:
     """Draw the documents that resemble those labelled as good.
 
     ``docs`` has a unique ``doc_id`` and ``text``, ``labels`` has ``doc_id, quality`` (1 is
     good).  The sample is as large as the number of documents with a log weight of ``floor``
     or more, so it holds nearly all but junk.  A null or empty text weighs 0 and counts as
     neutral.  ``prior`` (see :meth:`WeightModel.fit`) suits corpora of millions of words; smaller
-    ones need less.  Without good labels every weight is 0 and all documents stay.  Returns
+    ones need less.  The target model learns from about ``most_good`` good documents at most, so
+    that their ids can be broadcast and no text is shuffled; the raw model counts all texts.
+    Without good labels every weight is 0 and all documents stay.  Returns
     ``doc_id, log_weight, key`` of the drawn documents.
     """
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    good = docs.join(F.broadcast(_some_good(labels, most_good)), "doc_id", "left_semi")
     weights = weigh(docs, WeightModel.fit(count_ngrams(good), count_ngrams(docs), prior)).checkpoint()
     return resample(weights, weights.where(F.col("log_weight") >= floor).count(), seed)
