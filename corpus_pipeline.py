@@ -40,13 +40,18 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count characters anew."""
     clean = redact(docs, find_personal_data(docs))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the sampling ``rate`` at which all languages give the same number of tokens."""
+    """Add the sampling ``rate`` at which all languages give the same number of tokens.
+
+    Columns ``tokens`` and ``rate`` that the documents already have are replaced.
+    """
     rates = mix_to_targets(docs, docs.select("text", F.col("lang").alias("domain")))
-    return docs.join(rates.select("doc_id", "tokens", "rate"), "doc_id", "left")
+    return docs.drop("tokens", "rate").join(rates.select("doc_id", "tokens", "rate"), "doc_id", "left")
 
 
 STAGES = [

@@ -14,6 +14,7 @@ each step is one aggregation to a row of ``k`` numbers, and no document state is
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def fit_rates(members: DataFrame, targets: list[float], steps: int = 200, tolera
 
     ``targets`` are the shares that the domains shall have of the same total of tokens.
     Stops once every domain is within ``tolerance`` of the total from its target.  Each step
-    is scaled by the domain's own tokens, the curvature of the problem along it.
+    is scaled by the domain's own tokens, the curvature of the problem along it.  Warns of the
+    remaining gap where ``steps`` don't suffice, as for a domain that has no documents.
     """
     k = len(targets)
     held = lambda i: F.col("tokens") * F.col("domains")[i]
@@ -92,6 +94,9 @@ def fit_rates(members: DataFrame, targets: list[float], steps: int = 200, tolera
             break
         for i in range(k):
             pushed[i] += (goal[i] - now[i]) / max(now[k + i] or 0.0, 1e-3 * first["all"])
+    else:
+        gap = max(abs(now[i] - goal[i]) for i in range(k)) / first["all"]
+        warnings.warn(f"the rates miss a domain's target by {gap:.1%} of all tokens", stacklevel=2)
     return pushed
 
 

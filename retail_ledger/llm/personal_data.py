@@ -176,4 +176,6 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     ints = F.transform("spans", lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end"), s["kind"].alias("kind")))
     start = F.struct(F.array().cast("array<string>").alias("out"), F.lit(0).alias("at"))
     text = F.aggregate(ints, start, piece, lambda a: F.concat(F.array_join(a["out"], ""), F.substring(F.col("text"), a["at"] + 1, F.length("text"))))
-    return docs.join(span_list(spans), "doc_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(text)).drop("spans")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(span_list(spans), "doc_id", "left")
+    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(text)
+    return rows.select(*(clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
