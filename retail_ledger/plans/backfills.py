@@ -74,9 +74,13 @@ def sample_rekeyed(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Dat
 
 def shared_doc_numbers(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     """Posted document numbers held by more than one transaction."""
-    sales = Tables(spark, root).store_sales.filter(F.col("doc_num") > 0)
+    return documents_sharing_numbers(Tables(spark, root).store_sales)
+
+
+def documents_sharing_numbers(sales: DataFrame) -> DataFrame:
     return (
-        sales.groupBy("doc_num")
+        sales.filter(F.col("doc_num") > 0)
+        .groupBy("doc_num")
         .agg(
             F.count_distinct("txn_key").alias("transactions"),
             F.bool_or(F.col("modifier") == 0).alias("has_sale"),

@@ -83,6 +83,7 @@ JOBS = {
     "write_outbox": saved.write_outbox,
     "save_sync": saved.save_sync,
     "nightly_close": saved.nightly_close,
+    "repair_history": saved.repair_history,
     "close_payments": saved.close_payments,
     "take_replies": saved.take_replies,
 }

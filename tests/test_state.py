@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from retail_ledger.config import DEFAULT
 from retail_ledger.operators.ingest import classify_fresh_lines
-from retail_ledger.plans import runs, saved
+from retail_ledger.plans import backfills, runs, saved
 from retail_ledger.plans.payments import load_payments
 from retail_ledger.sources.state import State
 from retail_ledger.sources.tables import Tables
@@ -157,3 +157,24 @@ def test_payments_are_added_once(spark, tmp_path):
     added = load_payments(state).count()
     assert added > 0 and state.store_payments.count() == before + added
     assert load_payments(state).count() == 0
+
+
+def test_history_is_repaired_once(spark, tmp_path):
+    root = data_root("odd")
+    cfg = dataclasses.replace(DEFAULT, output=str(tmp_path), key_buckets=4)
+    found = saved.repair_history(spark, root, cfg).collect()
+    sales = Tables(spark, root).store_sales
+    assert multiset([(r.old_key, r.line_no) for r in found]) == multiset(sales.select("txn_key", "line_no").collect())
+    assert all(r.duty_type and r.sales_tax is not None for r in found) and any(r.old_key != r.txn_key for r in found)
+
+    # Row counts agree with the single backfills.
+    counts = spark.read.parquet(str(tmp_path / "reports" / "*" / "counts"))
+    changed = {r.outcome: r.n for r in counts.collect()}
+    rekeyed = backfills.rekey_transactions(spark, root).filter("table_name = 'store_sales'").agg(F.sum("rows")).first()[0]
+    assert changed["txn_key"] == rekeyed and changed["sales_tax"] == sales.filter("sales_tax is null").count()
+
+    # The kept tables need no further repair, and their lines are still known as loaded.
+    assert not any(r.changed for r in saved.repair_history(spark, root, cfg).collect())
+    state = State(spark, root, str(tmp_path / "state"), 4)
+    assert state.loaded_keys().count() == len(found)
+    assert state.store_payments.join(state.store_sales, "txn_key", "left_anti").count() <= state.store_payments.count() // 10
