@@ -71,6 +71,7 @@ JOBS = {
     "approx_basket_quantiles": reports.approx_basket_quantiles,
     "run_summary": reports.run_summary,
     "posting_latency": reports.posting_latency,
+    "stock_cover": reports.stock_cover,
     "order_to_cash": tracing.order_to_cash,
     "trace_returns": tracing.trace_returns,
     "verify_loaded_sales": tracing.verify_loaded_sales,
