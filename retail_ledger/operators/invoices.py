@@ -51,32 +51,53 @@ def posted_invoice_keys(invoices: DataFrame) -> DataFrame:
     return invoices.filter(F.col("invoice_num") > 0).select(*DAY_KEY).distinct()
 
 
-def invoice_candidates(sales: DataFrame, store_map: DataFrame, invoices: DataFrame, cfg: Config) -> DataFrame:
-    """Delivered lines of the window with their account, minus account-days already invoiced."""
-    lines = with_accounts(delivered(sales, cfg).filter(in_window(cfg)), store_map, cfg).withColumns(
+def billable_lines(sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
+    """Delivered lines with the columns of their invoice group."""
+    return with_accounts(delivered(sales, cfg), store_map, cfg).withColumns(
         {
             "doc_date": F.to_date("business_date"),
             "doc_type": F.when(F.col("modifier") == 1, "RET").otherwise("SAL"),
         }
     )
+
+
+def invoice_candidates(sales: DataFrame, store_map: DataFrame, invoices: DataFrame, cfg: Config) -> DataFrame:
+    """Delivered lines of the window with their account, minus account-days already invoiced."""
+    lines = billable_lines(sales.filter(in_window(cfg)), store_map, cfg)
     return lines.join(posted_invoice_keys(invoices), DAY_KEY, "left_anti")
 
 
+def stranded_candidates(sales: DataFrame, store_map: DataFrame, invoices: DataFrame, cfg: Config) -> DataFrame:
+    """Delivered lines that never become invoice candidates, with their account and ``reason``.
+
+    These are returns that came after their day's invoice, and lines that were not invoiced
+    before their day left the window.
+    """
+    posted = posted_invoice_keys(invoices).withColumn("invoiced", F.lit(True))
+    lines = billable_lines(sales, store_map, cfg).join(posted, DAY_KEY, "left")
+    invoiced = F.col("invoiced").isNotNull()
+    reason = (
+        F.when((F.col("modifier") == 1) & in_window(cfg) & invoiced, "return_after_invoice")
+        .when((F.col("doc_date") < F.lit(cfg.window_start)) & ~invoiced, "outside_window")
+    )
+    return lines.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("invoiced")
+
+
 def group_documents(candidates: DataFrame) -> DataFrame:
     """Distinct (group, base document) pairs: the grain of linking, reduced before any join."""
     return candidates.select(*GROUP, "doc_entry").distinct()
 
 
 def pending_day_lines(sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
-    """Lines of the window not yet posted or failed, with account and day."""
-    pending = sales.filter((F.col("doc_num").isNull() | (F.col("doc_num") == -1)) & in_window(cfg))
+    """Lines not yet posted or failed, with account and day."""
+    pending = sales.filter(F.col("doc_num").isNull() | (F.col("doc_num") == -1))
     return with_accounts(pending, store_map, cfg).withColumn("doc_date", F.to_date("business_date"))
 
 
 def erred_day_lines(errors: DataFrame, sales: DataFrame, store_map: DataFrame, cfg: Config) -> DataFrame:
-    """Lines of the window that have an open error row, with account and day."""
+    """Lines that have an open error row, with account and day."""
     keys = errors.select("txn_key", "line_no").distinct()
-    erred = sales.filter(in_window(cfg)).join(keys, ["txn_key", "line_no"], "left_semi")
+    erred = sales.join(keys, ["txn_key", "line_no"], "left_semi")
     return with_accounts(erred, store_map, cfg).withColumn("doc_date", F.to_date("business_date"))
 
 
@@ -135,8 +156,18 @@ def invoice_plan(
     sales: DataFrame, errors: DataFrame, store_map: DataFrame, invoices: DataFrame, base_docs: DataFrame,
     cfg: Config,
 ) -> tuple[DataFrame, DataFrame]:
-    """(distinct group documents, groups with status): both views share one candidate plan."""
+    """(distinct group documents, groups with status) of the days in the window."""
     candidates = invoice_candidates(sales, store_map, invoices, cfg)
+    return plan_groups(candidates, sales.filter(in_window(cfg)), errors, store_map, base_docs, cfg)
+
+
+def plan_groups(
+    candidates: DataFrame, sales: DataFrame, errors: DataFrame, store_map: DataFrame, base_docs: DataFrame, cfg: Config,
+) -> tuple[DataFrame, DataFrame]:
+    """(distinct group documents, groups with status) of ``candidates``: both views share one plan.
+
+    ``sales`` are the lines that can hold a group back; they must cover the candidates' days.
+    """
     docs = group_documents(candidates).withColumn("base_kind", base_kind(F.col("doc_type")))
     readable = open_base_lines(base_docs, docs).select("base_kind", "doc_entry").distinct().withColumn("ok", F.lit(True))
     linked = docs.join(readable, ["base_kind", "doc_entry"], "left")

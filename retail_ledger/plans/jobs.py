@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retail_ledger.plans import backfills, deliveries, ingest, invoices, payments, reports, runs, saved, tracing
+from retail_ledger.plans import backfills, closing, deliveries, ingest, invoices, payments, reports, runs, saved, tracing
 
 JOBS = {
     "ingest_sales": ingest.ingest_sales,
@@ -85,6 +85,8 @@ JOBS = {
     "save_sync": saved.save_sync,
     "nightly_close": saved.nightly_close,
     "repair_history": saved.repair_history,
+    "archive_settled": closing.archive_settled,
+    "bill_stranded": closing.bill_stranded,
     "close_payments": saved.close_payments,
     "take_replies": saved.take_replies,
 }

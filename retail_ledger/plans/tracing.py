@@ -153,11 +153,12 @@ def invoice_blockers(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> D
     groups = vops.invoice_groups(t.store_sales, t.delivery_errors, t.store_map, t.daily_invoices, t.base_docs, cfg)
     blocked = groups.filter(F.col("status").isin("blocked_pending", "blocked_errors")).select(*vops.DAY_KEY).distinct()
 
-    pending = vops.pending_day_lines(t.store_sales, t.store_map, cfg).groupBy(*vops.DAY_KEY, "txn_key").agg(
+    sales = t.store_sales.filter(vops.in_window(cfg))
+    pending = vops.pending_day_lines(sales, t.store_map, cfg).groupBy(*vops.DAY_KEY, "txn_key").agg(
         F.count(F.lit(1)).alias("open_lines")
     )
     erred = (
-        vops.erred_day_lines(t.delivery_errors, t.store_sales, t.store_map, cfg)
+        vops.erred_day_lines(t.delivery_errors, sales, t.store_map, cfg)
         .select("card_code", "doc_date", "txn_key", "line_no")
         .distinct()
         .join(t.delivery_errors.select("txn_key", "line_no", "created_at", "message"), ["txn_key", "line_no"])

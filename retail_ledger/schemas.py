@@ -100,6 +100,8 @@ RUN_TABLES: dict[str, T.StructType] = {
     "held_lines": POS_LINES,
     "applied_replies": APPLIED_REPLIES,
     "sent_documents": SENT_DOCUMENTS,
+    "archived_sales": STORE_SALES,
+    "archived_payments": STORE_PAYMENTS,
 }
 
 TABLES: dict[str, T.StructType] = {

@@ -23,6 +23,8 @@ DAYS = {
     "held_lines": "business_date",
     "applied_replies": "received_at",
     "sent_documents": "sent_at",
+    "archived_sales": "business_date",
+    "archived_payments": "business_date",
 }
 
 
