@@ -120,7 +120,7 @@ def _summary(likely: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def _mark(hashed: np.ndarray, doc: np.ndarray, toxic_doc: np.ndarray, least: float = 12.0) -> np.ndarray:
+def _mark(hashed: np.ndarray, doc: np.ndarray, toxic_doc: np.ndarray, least: float = 8.0) -> np.ndarray:
     """Words that, or whose beginnings, tell toxic documents apart: ``least`` nats beyond chance."""
     chance = np.clip(toxic_doc.mean(), 1e-6, 1 - 1e-6)
     marked = np.zeros(len(doc), bool)
