@@ -3,6 +3,7 @@
 import dataclasses
 import json
 import os
+import re
 from datetime import date
 
 import pytest
@@ -178,3 +179,23 @@ def test_history_is_repaired_once(spark, tmp_path):
     state = State(spark, root, str(tmp_path / "state"), 4)
     assert state.loaded_keys().count() == len(found)
     assert state.store_payments.join(state.store_sales, "txn_key", "left_anti").count() <= state.store_payments.count() // 10
+
+
+def _wide_shuffles(spark, df, *columns):
+    """How many shuffles of the plan carry any of ``columns``, with no join broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df.select("*")._jdf.queryExecution(), "formatted")
+    finally:
+        for name in ("autoBroadcastJoinThreshold", "maxMetadataStringLength", "debug.maxToStringFields"):
+            spark.conf.unset(f"spark.sql.{name}")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert inputs
+    return sum(any(re.search(rf"\b{c}#", line) for c in columns) for line in inputs)
+
+
+def test_a_repair_shuffles_the_sales_once(spark, tmp_path):
+    state = State(spark, data_root("sf0.001"), str(tmp_path), buckets=2)
+    assert _wide_shuffles(spark, saved.repaired_sales(state), "description", "sale") == 1
