@@ -67,6 +67,18 @@ def test_rewriting_leaves_other_days_alone(spark, tmp_path):
     assert len({write for write, _ in state.writes["store_sales"]}) == 2
 
 
+def test_changing_open_lines_leaves_posted_ones_of_their_day_alone(spark, tmp_path):
+    rows = [sale("A", 1, "P1", 1), sale("B", 1, "P1", 2, doc_num=5, doc_entry=6)]
+    state = State(spark, empty_tables(spark, [], store_sales=rows), str(tmp_path), 2)
+    state.loaded_keys()
+    before = _files(tmp_path / "data")
+    keys = spark.createDataFrame([("A", 1)], "txn_key string, line_no int")
+    state.rewrite("store_sales", keys, lambda sales: sales.withColumn("doc_num", F.when(F.col("txn_key") == "A", 7).otherwise(F.col("doc_num"))))
+    assert {(r.txn_key, r.doc_num) for r in state.store_sales.collect()} == {("A", 7), ("B", 5)}
+    new = _files(tmp_path / "data") - before
+    assert [r.txn_key for r in spark.read.parquet(*sorted(new)).collect()] == ["A"]
+
+
 def test_loaded_lines_leave_before_sorting_and_their_keys_are_not_shuffled(spark, tmp_path):
     state = State(spark, data_root("sf0.001"), str(tmp_path), buckets=8)
     keys = state.loaded_keys()
