@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retail_ledger.config import DEFAULT
 from retail_ledger.operators.ingest import classify_fresh_lines
 from retail_ledger.plans import backfills, runs, saved
+from retail_ledger.plans.deliveries import build_plan
 from retail_ledger.plans.payments import load_payments
 from retail_ledger.sources.state import State
 from retail_ledger.sources.tables import Tables
@@ -211,3 +212,9 @@ def _wide_shuffles(spark, df, *columns):
 def test_a_repair_shuffles_the_sales_once(spark, tmp_path):
     state = State(spark, data_root("sf0.001"), str(tmp_path), buckets=2)
     assert _wide_shuffles(spark, saved.repaired_sales(state), "description", "sale") == 1
+
+
+def test_planning_shuffles_whole_lines_once(spark):
+    t = Tables(spark, data_root("sf0.001"))
+    lines = build_plan(t.store_sales, t.delivery_errors, t.store_map, t.stock_replies).lines
+    assert _wide_shuffles(spark, lines, "description") == 1
