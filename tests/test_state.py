@@ -218,3 +218,18 @@ def test_planning_shuffles_whole_lines_once(spark):
     t = Tables(spark, data_root("sf0.001"))
     lines = build_plan(t.store_sales, t.delivery_errors, t.store_map, t.stock_replies).lines
     assert _wide_shuffles(spark, lines, "description") == 1
+
+
+def test_the_next_state_comes_without_another_shuffle_of_the_planned_lines(spark):
+    t = Tables(spark, data_root("sf0.001"))
+    run = runs.plan_delivery_run(t.store_sales, t.delivery_errors, t.store_map, t.stock_replies, None, DEFAULT)
+    assert "Exchange" not in _plan(run.updates)
+
+
+def test_what_a_run_keeps_for_its_steps_goes_when_it_ends(spark, tmp_path):
+    run = saved.open_run(spark, data_root("odd"), dataclasses.replace(DEFAULT, output=str(tmp_path), key_buckets=4))
+    saved.load_sales(run)
+    scratch = run.scratch
+    assert _files(scratch)
+    saved.finish(run)
+    assert not os.path.exists(scratch) and run.state.store_sales.count() > 0
